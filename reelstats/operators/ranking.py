@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelstats.operators.iterative import cut_lineage
+
 
 def positive_score(score: str) -> Column:
     """A score that can win: greater than zero and not NaN."""
@@ -59,3 +61,27 @@ def best_per_group(
     return df.groupBy(*groups).agg(best.alias("_best")).select(
         *groups, *[F.col("_best." + c).alias(c) for c in columns]
     )
+
+
+def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank", partitions: int | None = None) -> DataFrame:
+    """Number all rows 1..n in ``order`` without moving them through one task.
+
+    Rows are range-partitioned on the full sort key (ties are split by the
+    later sort columns), numbered within each range, and shifted by the row
+    count of all earlier ranges.  Only the per-range counts (one row per
+    range) are combined in a single place.  ``order`` must make a total order
+    for the numbering to be deterministic.
+    """
+    n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n_parts, *order).withColumn("_range", F.spark_partition_id())
+    ranged = cut_lineage(ranged)
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
+    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select(
+        "_range",
+        (F.sum("_size").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
+    )
+    out = local.join(F.broadcast(offsets), "_range")
+    return out.withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("bigint")).drop(
+        "_range", "_local", "_offset"
+    )

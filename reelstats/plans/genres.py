@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.functions import release_year, utc_month
-from reelstats.operators import mean_of, positive_score, rollup_sums, top_k_per_group
+from reelstats.operators import mean_of, positive_score, rollup_sums, salted_join, top_k_per_group
 from reelstats.plans.catalog import (
     genre_members,
     genre_tokens,
@@ -104,10 +104,7 @@ def distinct_raters_per_genre(ratings: DataFrame, movies: DataFrame, salts: int
     genre).  Distinct (genre, user) pairs are then counted per genre.
     """
     pairs = rated(ratings).select("user_id", "movie_id").distinct()
-    members = genre_members(movies)
-    pairs = pairs.withColumn("_salt", F.pmod(F.xxhash64("user_id"), F.lit(salts)))
-    members = members.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    joined = pairs.join(members, ["movie_id", "_salt"])
+    joined = salted_join(pairs, genre_members(movies), ["movie_id"], ["user_id"], salts)
     users = joined.select("genre", "user_id").distinct().groupBy("genre").agg(F.count(F.lit(1)).alias("n_users"))
     rated_movies = movie_sums(ratings).select("movie_id").join(genre_members(movies), "movie_id")
     n_movies = rated_movies.groupBy("genre").agg(F.count(F.lit(1)).alias("n_movies"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions import months_between_starts, utc_day, utc_month
-from reelstats.operators import mean_of, rollup_sums
+from reelstats.operators import mean_of, rollup_sums, salted_join
 from reelstats.plans.catalog import genre_weights, pair_sums
 from reelstats.plans.sql_parts import GENRE_TOKENS, KEPT_MOVIES, with_ctes
 from reelstats.sources import read_tables
@@ -49,9 +49,7 @@ def user_genre_sums(ratings: DataFrame, movies: DataFrame, salts: int = 16) -> D
     pairs are spread over ``salts`` partitions by a hash of the user and the
     (small) genre side is repeated once per salt.
     """
-    pairs = pair_sums(ratings).withColumn("_salt", F.pmod(F.xxhash64("user_id"), F.lit(salts)))
-    weights = genre_weights(movies).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    joined = pairs.join(weights, ["movie_id", "_salt"])
+    joined = salted_join(pair_sums(ratings), genre_weights(movies), ["movie_id"], ["user_id"], salts)
     return rollup_sums(joined, ["user_id", "genre"], weight=F.col("weight"))
 
 
