@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelstats.functions import trim_edges
 from reelstats.operators import kept_movies, kept_users
+from reelstats.plans.sql_parts import DECIMAL_SQL_PATTERN, LINE_FIELDS, WHOLE_SQL_PATTERN
 from reelstats.sources import (
     MOVIE_LAYOUT,
     RATING_LAYOUT,
@@ -134,28 +135,17 @@ def run_line_file_summary(spark: SparkSession, table_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB): fields by the split rule, then the same checks.
 
-_FIELDS = """
-fields_{t} AS (
-  SELECT file, "offset", line,
-         CASE WHEN regexp_replace(line, ',+$', '') = '' AND line <> '' THEN []::VARCHAR[]
-              ELSE list_transform(string_split(regexp_replace(line, ',+$', ''), ','),
-                                  lambda x: regexp_replace(x, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) END AS f
-  FROM {t})"""
-
-_DECIMAL = "'^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$'"
-_WHOLE = "'^[+-]?[0-9]+$'"
-
-_CLASSIFIED = "WITH " + ",".join(_FIELDS.format(t=t) for t in ("movie_lines", "user_lines", "rating_lines")) + f""",
+_CLASSIFIED = "WITH " + ",".join(LINE_FIELDS.format(t=t) for t in ("movie_lines", "user_lines", "rating_lines")) + f""",
 classified AS (
   SELECT file, "offset", line, CASE WHEN len(f) < 2 THEN 'short' END AS reason FROM fields_movie_lines
   UNION ALL
   SELECT file, "offset", line,
          CASE WHEN len(f) < 3 THEN 'short'
-              WHEN NOT regexp_matches(f[3], {_WHOLE}) OR TRY_CAST(f[3] AS INTEGER) IS NULL THEN 'bad_number' END
+              WHEN NOT regexp_matches(f[3], {WHOLE_SQL_PATTERN}) OR TRY_CAST(f[3] AS INTEGER) IS NULL THEN 'bad_number' END
   FROM fields_user_lines
   UNION ALL
   SELECT file, "offset", line,
-         CASE WHEN len(f) < 3 THEN 'short' WHEN NOT regexp_matches(f[3], {_DECIMAL}) THEN 'bad_number' END
+         CASE WHEN len(f) < 3 THEN 'short' WHEN NOT regexp_matches(f[3], {DECIMAL_SQL_PATTERN}) THEN 'bad_number' END
   FROM fields_rating_lines)"""
 
 QUARANTINE_BAD_LINES_SQL = _CLASSIFIED + """
@@ -167,18 +157,18 @@ SELECT file, count(*) AS n_lines, count(*) FILTER (WHERE reason IS NULL) AS n_lo
        count(*) FILTER (WHERE regexp_replace(line, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') = '') AS n_blank
 FROM classified GROUP BY file"""
 
-LOAD_MOVIES_SQL = "WITH " + _FIELDS.format(t="movie_lines") + """,
+LOAD_MOVIES_SQL = "WITH " + LINE_FIELDS.format(t="movie_lines") + """,
 parsed AS (SELECT f[1] AS movie_id, f[2] AS title, CASE WHEN len(f) >= 3 THEN f[3] END AS genres
            FROM fields_movie_lines WHERE len(f) >= 2)
 SELECT movie_id, title, genres FROM parsed
 QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY title DESC NULLS LAST, genres DESC NULLS LAST) = 1"""
 
-LOAD_USERS_SQL = "WITH " + _FIELDS.format(t="user_lines") + f""",
+LOAD_USERS_SQL = "WITH " + LINE_FIELDS.format(t="user_lines") + f""",
 parsed AS (SELECT f[1] AS user_id, f[2] AS gender, TRY_CAST(f[3] AS INTEGER) AS age
-           FROM fields_user_lines WHERE len(f) >= 3 AND regexp_matches(f[3], {_WHOLE}))
+           FROM fields_user_lines WHERE len(f) >= 3 AND regexp_matches(f[3], {WHOLE_SQL_PATTERN}))
 SELECT user_id, gender, age FROM parsed WHERE age IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY gender DESC NULLS LAST, age DESC NULLS LAST) = 1"""
 
-LOAD_RATINGS_SQL = "WITH " + _FIELDS.format(t="rating_lines") + f"""
-SELECT file, "offset", f[1] AS user_id, f[2] AS movie_id, CAST(f[3] AS DOUBLE) AS rating
-FROM fields_rating_lines WHERE len(f) >= 3 AND regexp_matches(f[3], {_DECIMAL})"""
+LOAD_RATINGS_SQL = "WITH " + LINE_FIELDS.format(t="rating_lines") + f"""
+SELECT file, "offset", f[1] AS user_id, f[2] AS movie_id, TRY_CAST(f[3] AS DOUBLE) AS rating
+FROM fields_rating_lines WHERE len(f) >= 3 AND regexp_matches(f[3], {DECIMAL_SQL_PATTERN})"""

@@ -50,3 +50,10 @@ def run_approx_movie_rating_quantiles(spark: SparkSession, table_dir: str) -> Da
 
 def run_approx_popular_movies(spark: SparkSession, table_dir: str) -> DataFrame:
     return approx_popular_movies(*read_tables(spark, table_dir, "ratings"))
+
+
+# Exact values the estimates are checked against (DuckDB).
+
+MOVIE_SHARES_SQL = """
+SELECT movie_id, count(*) AS n, count(*) / (SELECT count(*) FROM ratings WHERE rating IS NOT NULL) AS share
+FROM ratings WHERE rating IS NOT NULL GROUP BY movie_id"""

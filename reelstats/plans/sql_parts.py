@@ -45,6 +45,20 @@ banded_users AS (
               WHEN age <= 50 THEN '35-50' ELSE '50+' END AS age_band
   FROM kept_users WHERE age IS NOT NULL)"""
 
+# Fields of each line of a line table: split at commas, trailing empty fields
+# dropped, each field trimmed of U+0000..U+0020.  Format with t=<table name>.
+LINE_FIELDS = """
+fields_{t} AS (
+  SELECT file, "offset", line,
+         CASE WHEN regexp_replace(line, ',+$', '') = '' AND line <> '' THEN []::VARCHAR[]
+              ELSE list_transform(string_split(regexp_replace(line, ',+$', ''), ','),
+                                  lambda x: regexp_replace(x, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) END AS f
+  FROM {t})"""
+
+# SQL string literals of the decimal-number and whole-number patterns.
+DECIMAL_SQL_PATTERN = "'^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$'"
+WHOLE_SQL_PATTERN = "'^[+-]?[0-9]+$'"
+
 # Two-decimal text of sum/count rounded half up, for half-step ratings.
 def half_up_text(sum_expr: str, count_expr: str) -> str:
     """DuckDB text of ``sum / count`` with two decimals, rounded half up exactly."""

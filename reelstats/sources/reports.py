@@ -22,14 +22,15 @@ def write_report(report: DataFrame, path: str, mode: str = "overwrite", single_f
     ordered.select(F.concat_ws("\t", "label", "text").alias("value")).write.mode(mode).text(path)
 
 
-def read_report(spark: SparkSession, path: str, footer_pattern: str | None = None) -> DataFrame:
+def read_report(spark: SparkSession, path: str, row_pattern: str | None = None) -> DataFrame:
     """Read report lines back as (section, label, text).
 
-    The label is everything before the first tab.  Rows whose text matches
-    ``footer_pattern`` are section 1, all others section 0.
+    The label is everything before the first tab.  When ``row_pattern`` is
+    given, lines whose text matches it are section 0 and any other line (the
+    footer) is section 1; otherwise every line is section 0.
     """
     raw = spark.read.option("lineSep", "\n").text(path)
     label = F.substring_index("value", "\t", 1)
     text = F.expr("substring(value, length(substring_index(value, '\t', 1)) + 2)")
-    section = F.lit(0) if footer_pattern is None else F.when(text.rlike(footer_pattern), 1).otherwise(0)
+    section = F.lit(0) if row_pattern is None else F.when(text.rlike(row_pattern), 0).otherwise(1)
     return raw.select(section.cast("int").alias("section"), label.alias("label"), text.alias("text"))

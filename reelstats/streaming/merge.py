@@ -121,3 +121,9 @@ def incremental_movie_stats_merge(spark: SparkSession, ratings: DataFrame, root:
 def run_incremental_movie_stats_merge(spark: SparkSession, table_dir: str) -> DataFrame:
     (ratings,) = read_tables(spark, table_dir, "ratings")
     return incremental_movie_stats_merge(spark, ratings, work_dir(spark, "movie-stats"))
+
+
+INCREMENTAL_MOVIE_STATS_MERGE_SQL = """
+SELECT movie_id, count(*) AS n_rows, count(rating) AS n_ratings, sum(rating) AS rating_sum,
+       sum(rating) / count(rating) AS avg_rating, max(ingested_at) AS last_ingested_at
+FROM ratings GROUP BY movie_id"""
