@@ -14,15 +14,16 @@ from pyspark.sql import functions as F
 
 # Characters removed from both ends of a field: the control characters
 # U+0000..U+001F and the space U+0020 (this also removes tabs and a trailing \r).
-EDGE_TRIM_PATTERN = "^[\\x00-\\x20]+|[\\x00-\\x20]+$"
+# "\z" is the very end of the text; "$" would also match before a final \r.
+EDGE_TRIM_PATTERN = "^[\\x00-\\x20]+|[\\x00-\\x20]+\\z"
 
 # A decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent.  "4", "4.0", ".5" and "1e3" qualify; "abc",
 # "four", "" and "NaN" do not.
-DECIMAL_PATTERN = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\\z"
 
 # A whole number with an optional sign, such as "25" or "-1" (not "25.0").
-WHOLE_NUMBER_PATTERN = "^[+-]?[0-9]+$"
+WHOLE_NUMBER_PATTERN = "^[+-]?[0-9]+\\z"
 
 
 def _as_col(c: Column | str) -> Column:
@@ -42,7 +43,7 @@ def split_keep_leading(c: Column | str, sep: str) -> Column:
     """
     c = _as_col(c)
     quoted = "[" + sep + "]" if len(sep) == 1 else "\\Q" + sep + "\\E"
-    stripped = F.regexp_replace(c, "(" + quoted + ")+$", "")
+    stripped = F.regexp_replace(c, "(" + quoted + ")+\\z", "")
     pieces = F.split(stripped, quoted, -1)
     return (
         F.when(c.isNull(), F.lit(None).cast("array<string>"))
@@ -77,6 +78,6 @@ def release_year(title: Column | str) -> Column:
     """The four digits of a ``(dddd)`` that ends the trimmed title, else NULL."""
     trimmed = trim_edges(title)
     return F.when(
-        trimmed.rlike("[(][0-9]{4}[)]$"),
-        F.regexp_extract(trimmed, "[(]([0-9]{4})[)]$", 1).cast("int"),
+        trimmed.rlike("[(][0-9]{4}[)]\\z"),
+        F.regexp_extract(trimmed, "[(]([0-9]{4})[)]\\z", 1).cast("int"),
     )

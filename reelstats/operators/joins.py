@@ -31,3 +31,4 @@ def salted_join(
     salted_big = big.withColumn(SALT, F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(salts)))
     salted_small = small.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted_big.join(salted_small, [*keys, SALT], how).drop(SALT)
+

@@ -91,6 +91,15 @@ def banded_users(users: DataFrame) -> DataFrame:
     return kept.withColumn("age_band", age_band("age"))
 
 
+def rated_pairs_with_segment(ratings: DataFrame, segments: DataFrame, segment: str) -> DataFrame:
+    """(user, movie) rating sums of users in ``segments``, with the user's segment.
+
+    Ratings are summed per (user, movie) before the join, so any one user
+    brings at most one row per movie to it, however many ratings they wrote.
+    """
+    return pair_sums(ratings).join(segments.select("user_id", segment), "user_id")
+
+
 def segment_pair_sums(ratings: DataFrame, segments: DataFrame, segment: str) -> DataFrame:
     """Per (movie_id, segment): rating sums over raters of that segment.
 
@@ -98,7 +107,7 @@ def segment_pair_sums(ratings: DataFrame, segments: DataFrame, segment: str) ->
     first summed per (user, movie), so the join with users carries at most one
     row per movie for any user, however many ratings they wrote.
     """
-    pairs = pair_sums(ratings).join(segments.select("user_id", segment), "user_id")
+    pairs = rated_pairs_with_segment(ratings, segments, segment)
     return pairs.groupBy("movie_id", segment).agg(
         F.sum("rating_sum").alias("rating_sum"),
         F.sum("n_ratings").cast("bigint").alias("n_ratings"),
@@ -119,6 +128,7 @@ __all__ = [
     "movies_with_genres",
     "pair_sums",
     "rated",
+    "rated_pairs_with_segment",
     "segment_pair_sums",
     "titled_movies",
 ]

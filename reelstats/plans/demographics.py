@@ -12,7 +12,7 @@ from reelstats.plans.catalog import (
     banded_users,
     gendered_users,
     label_movies,
-    pair_sums,
+    rated_pairs_with_segment,
     segment_pair_sums,
     titled_movies,
 )
@@ -28,15 +28,15 @@ def user_age_bands(users: DataFrame) -> DataFrame:
 
 def gender_means(ratings: DataFrame, genders: DataFrame, movies: DataFrame) -> DataFrame:
     """Per movie: male and female means, given one (user_id, gender) row per counted user."""
-    sums = segment_pair_sums(ratings, genders, "gender")
-    wide = pivot_means(sums, ["movie_id"], "gender", GENDERS, ["male_avg", "female_avg"])
+    pairs = rated_pairs_with_segment(ratings, genders, "gender")
+    wide = pivot_means(pairs, ["movie_id"], "gender", GENDERS, ["male_avg", "female_avg"])
     return label_movies(wide, movies).select("movie_id", "title", "male_avg", "female_avg")
 
 
 def age_band_means(ratings: DataFrame, bands: DataFrame, movies: DataFrame) -> DataFrame:
     """Per movie: the mean in each age band, given one (user_id, age_band) row per user."""
-    sums = segment_pair_sums(ratings, bands, "age_band")
-    wide = pivot_means(sums, ["movie_id"], "age_band", AGE_BANDS, AGE_COLUMNS)
+    pairs = rated_pairs_with_segment(ratings, bands, "age_band")
+    wide = pivot_means(pairs, ["movie_id"], "age_band", AGE_BANDS, AGE_COLUMNS)
     return label_movies(wide, movies).select("movie_id", "title", *AGE_COLUMNS)
 
 
@@ -54,7 +54,7 @@ def gender_gap_movies(
     ratings: DataFrame, users: DataFrame, movies: DataFrame, min_each: int = 5
 ) -> DataFrame:
     """Movies with at least ``min_each`` ratings from each gender and the male-minus-female gap."""
-    sums = segment_pair_sums(ratings, gendered_users(users), "gender")
+    sums = rated_pairs_with_segment(ratings, gendered_users(users), "gender")
     male, female = (F.col("gender") == "M"), (F.col("gender") == "F")
     wide = sums.groupBy("movie_id").agg(
         F.coalesce(F.sum(F.when(male, F.col("n_ratings"))), F.lit(0)).cast("bigint").alias("n_male"),
