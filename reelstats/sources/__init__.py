@@ -1,5 +1,6 @@
 """Sources and sinks: stored tables, raw text lines and text reports."""
 
+from reelstats.sources.delimited import read_delimited, read_movies, read_ratings, read_users
 from reelstats.sources.lines import (
     MOVIE_LAYOUT,
     MOVIE_WITH_GENRES_LAYOUT,
@@ -26,10 +27,14 @@ __all__ = [
     "classify_lines",
     "ensure_checkpoint_dir",
     "parse_lines",
+    "read_delimited",
+    "read_movies",
+    "read_ratings",
     "read_report",
     "read_table",
     "read_tables",
     "read_text_lines",
+    "read_users",
     "rejected_lines",
     "work_dir",
     "write_report",

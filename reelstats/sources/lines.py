@@ -51,6 +51,7 @@ class LineLayout:
     min_fields: int
     columns: tuple
     checked: tuple = ()
+    sep: str = ","
 
 
 MOVIE_LAYOUT = LineLayout(
@@ -85,7 +86,7 @@ RATING_LAYOUT = LineLayout(
 
 def classify_lines(lines: DataFrame, layout: LineLayout) -> DataFrame:
     """Every input column plus the typed columns and ``reason`` (NULL when loaded)."""
-    fields = split_fields(F.col("line"))
+    fields = split_fields(F.col("line"), layout.sep)
     typed: list[Column] = []
     for name, pos, parser in layout.columns:
         text = F.get(F.col("_fields"), pos)

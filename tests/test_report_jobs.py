@@ -3,8 +3,10 @@
 import os
 
 import pytest
+from pyspark.errors import PySparkException
 
 from reelstats.plans import jobs
+from reelstats.sources import read_delimited, read_movies, read_ratings, read_users
 
 # Made-up input for the test: a few movies, users and two rating shards that
 # exercise ties, band edges, unknown ids, short lines and repeated rows.
@@ -152,3 +154,25 @@ def test_no_winner_means_no_footer(spark, scratch_dir):
         fh.write("".join(f"{u},1,4.0\n" for u in range(4)) + "".join(f"{u},2,0\n" for u in range(6)))
     rows = jobs.movie_report_job(spark, folder, os.path.join(scratch_dir, "out")).collect()
     assert sorted((r["section"], r["label"]) for r in rows) == [(0, "Only (2000)"), (0, "Zero (2001)")]
+
+
+def test_readers_by_path(spark, input_dir):
+    movies = {r["movie_id"]: (r["title"], r["genres"]) for r in read_movies(spark, input_dir + "/movies*").collect()}
+    assert movies["10"] == ("Cold Signal (2015)", "Sci-Fi| Drama|")
+    users = {r["user_id"]: (r["gender"], r["age"]) for r in read_users(spark, input_dir + "/users*").collect()}
+    assert users["8"] == ("M", 25) and len(users) == 8
+    ratings = read_ratings(spark, input_dir + "/ratings*")
+    assert ratings.count() == 21
+    assert ratings.where("movie_id = '5' and user_id = '6'").count() == 2
+    pairs = read_delimited(spark, input_dir + "/users*", ["user_id", "gender"], 2).collect()
+    assert len(pairs) == 8
+
+
+def test_fail_mode_stops_on_an_unreadable_number(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "bad")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "ratings_1.txt"), "w") as fh:
+        fh.write("1,2,4.0\n1,3,abc\n")
+    assert read_ratings(spark, folder + "/ratings*").count() == 1
+    with pytest.raises(PySparkException):
+        read_ratings(spark, folder + "/ratings*", on_bad="fail").collect()
