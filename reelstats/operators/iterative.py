@@ -9,20 +9,15 @@ from reelstats.sources.tables import ensure_checkpoint_dir
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` so later rounds start from stored data.
+    """Materialize ``df`` as a reliable checkpoint so later rounds start from stored data.
 
-    With a shared checkpoint folder configured (``spark.checkpoint.dir``) this
-    is a reliable checkpoint that survives executor loss; the frame is cached
-    while the checkpoint is written so it is computed only once.  Without one the
-    frame is persisted to memory and disk; a lost block is then recomputed
-    from its lineage, which is still correct.
+    The checkpoint goes to the session's shared checkpoint folder (see
+    :func:`ensure_checkpoint_dir`) and survives executor loss.  The frame is
+    cached while the checkpoint is written, since writing it would otherwise
+    compute the frame a second time; the cache is released afterwards.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     persisted = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if not ensure_checkpoint_dir(df.sparkSession):
-        persisted.count()
-        return persisted
-    # Writing a checkpoint recomputes its input unless it is cached, so the
-    # frame is computed once into the cache, written from there, and released.
     stored = persisted.checkpoint(eager=True)
     persisted.unpersist()
     return stored

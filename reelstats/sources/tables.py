@@ -36,18 +36,20 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return posixpath.join(root, "reelstats-work", f"{purpose}-{uuid.uuid4().hex}")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
-    """Make ``DataFrame.checkpoint()`` use the configured shared folder.
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` write to a shared folder and return that folder.
 
-    Returns the folder, or None when the session names none (the caller then
-    keeps the full lineage, which is still correct after executor loss).
+    The session's own setting wins: an already active checkpoint folder, else
+    ``spark.checkpoint.dir``.  Only when neither is set does this choose
+    ``<warehouse>/reelstats-checkpoints``, the warehouse being the session's
+    shared storage location.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    return None
+    if not configured:
+        configured = posixpath.join(spark.conf.get("spark.sql.warehouse.dir"), "reelstats-checkpoints")
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir()
