@@ -6,7 +6,9 @@ import pytest
 from pyspark.errors import PySparkException
 
 from reelstats.plans import jobs
-from reelstats.sources import read_delimited, read_movies, read_ratings, read_users
+from reelstats.plans.movies import movie_rating_summary
+from reelstats.plans.render import render_movie_report
+from reelstats.sources import read_delimited, read_movies, read_ratings, read_users, write_report
 
 # Made-up input for the test: a few movies, users and two rating shards that
 # exercise ties, band edges, unknown ids, short lines and repeated rows.
@@ -176,3 +178,13 @@ def test_fail_mode_stops_on_an_unreadable_number(spark, scratch_dir):
     assert read_ratings(spark, folder + "/ratings*").count() == 1
     with pytest.raises(PySparkException):
         read_ratings(spark, folder + "/ratings*", on_bad="fail").collect()
+
+
+def test_single_file_report_is_one_ordered_file(spark, input_dir, scratch_dir):
+    movies = read_movies(spark, input_dir + "/movies*")
+    ratings = read_ratings(spark, input_dir + "/ratings*")
+    out = os.path.join(scratch_dir, "single")
+    write_report(render_movie_report(movie_rating_summary(ratings, movies)), out, single_file=True)
+    parts = [f for f in os.listdir(out) if f.startswith("part-")]
+    assert len(parts) == 1
+    assert report_lines(out) == MOVIE_REPORT
