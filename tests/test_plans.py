@@ -2,7 +2,7 @@
 
 import pytest
 
-from reelstats.plans import demographics, genres, movies, quality, render, trends, users
+from reelstats.plans import demographics, genres, movies, quality, render, sketches, trends, users
 from tests.compare import table_dir
 
 RUNNERS = [
@@ -49,3 +49,39 @@ def test_top_k_per_group_limits_before_the_shuffle(spark):
     df = genres.run_top_movies_per_genre(spark, table_dir("sf0.001"))
     optimized = df._jdf.queryExecution().optimizedPlan().toString()
     assert "WindowGroupLimit" in optimized
+
+
+def final_plan(df) -> list[str]:
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].split("\n")
+
+
+ALL_TABLE_RUNNERS = RUNNERS + [
+    movies.run_collapse_by_title,
+    movies.run_movie_median_rating,
+    movies.run_user_centered_movie_scores,
+    movies.run_top_n_movies,
+    genres.run_genre_cooccurrence,
+    genres.run_genre_year_rollup,
+    genres.run_approx_distinct_raters_per_genre,
+    demographics.run_gender_gap_movies,
+    demographics.run_top_movie_per_age_band,
+    users.run_user_favorite_genre,
+    users.run_cohort_retention,
+    quality.run_orphan_ratings,
+    quality.run_shared_titles,
+    quality.run_latest_rating_per_pair,
+    trends.run_monthly_rating_trend,
+    trends.run_monthly_top_movies,
+    sketches.run_approx_popular_movies,
+    sketches.run_approx_movie_rating_quantiles,
+]
+
+
+@pytest.mark.parametrize("runner", ALL_TABLE_RUNNERS, ids=[r.__name__ for r in ALL_TABLE_RUNNERS])
+def test_single_partition_steps_only_merge_partial_aggregates(spark, runner):
+    lines = final_plan(runner(spark, table_dir("sf0.001")))
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            below = " ".join(lines[i + 1:i + 3])
+            assert "keys=[], functions=[partial_" in below, "\n".join(lines[i:i + 3])
