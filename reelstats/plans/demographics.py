@@ -50,6 +50,17 @@ def movie_ratings_by_age(ratings: DataFrame, users: DataFrame, movies: DataFrame
     return age_band_means(ratings, banded_users(users), movies)
 
 
+def rated_by_either_gender(ratings: DataFrame, users: DataFrame) -> DataFrame:
+    """Distinct movie ids with at least one non-NULL rating from an 'M' or an 'F' user.
+
+    This is the union of the movies rated by each gender and the row set of
+    the gender report.  Ratings are reduced to distinct (user, movie) pairs
+    before the join, so a heavy user brings one row per movie.
+    """
+    pairs = ratings.where(F.col("rating").isNotNull()).select("user_id", "movie_id").distinct()
+    return pairs.join(gendered_users(users).select("user_id"), "user_id", "left_semi").select("movie_id").distinct()
+
+
 def gender_gap_movies(
     ratings: DataFrame, users: DataFrame, movies: DataFrame, min_each: int = 5
 ) -> DataFrame:
@@ -130,6 +141,10 @@ def run_movie_ratings_by_age(spark: SparkSession, table_dir: str) -> DataFrame:
     return movie_ratings_by_age(*read_tables(spark, table_dir, "ratings", "users", "movies"))
 
 
+def run_rated_by_either_gender(spark: SparkSession, table_dir: str) -> DataFrame:
+    return rated_by_either_gender(*read_tables(spark, table_dir, "ratings", "users"))
+
+
 def run_gender_gap_movies(spark: SparkSession, table_dir: str) -> DataFrame:
     return gender_gap_movies(*read_tables(spark, table_dir, "ratings", "users", "movies"))
 
@@ -179,6 +194,13 @@ FROM ratings r JOIN banded_users u ON r.user_id = u.user_id LEFT JOIN labels l O
 WHERE r.rating IS NOT NULL
 GROUP BY r.movie_id"""
 
+RATED_BY_EITHER_GENDER_SQL = with_ctes(KEPT_USERS) + """
+SELECT movie_id FROM ratings r JOIN kept_users u ON r.user_id = u.user_id
+WHERE r.rating IS NOT NULL AND u.gender = 'M'
+UNION
+SELECT movie_id FROM ratings r JOIN kept_users u ON r.user_id = u.user_id
+WHERE r.rating IS NOT NULL AND u.gender = 'F'"""
+
 GENDER_GAP_MOVIES_SQL = with_ctes(KEPT_MOVIES, KEPT_USERS, _LABEL) + """,
 g AS (
   SELECT r.movie_id,

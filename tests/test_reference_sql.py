@@ -34,6 +34,7 @@ CASES = [
     ("user_age_bands", dem.run_user_age_bands, dem.USER_AGE_BANDS_SQL, ["user_id"]),
     ("movie_ratings_by_gender", dem.run_movie_ratings_by_gender, dem.MOVIE_RATINGS_BY_GENDER_SQL, ["movie_id"]),
     ("movie_ratings_by_age", dem.run_movie_ratings_by_age, dem.MOVIE_RATINGS_BY_AGE_SQL, ["movie_id"]),
+    ("rated_by_either_gender", dem.run_rated_by_either_gender, dem.RATED_BY_EITHER_GENDER_SQL, ["movie_id"]),
     ("gender_gap_movies", dem.run_gender_gap_movies, dem.GENDER_GAP_MOVIES_SQL, ["movie_id"]),
     ("top_movie_per_age_band", dem.run_top_movie_per_age_band, dem.TOP_MOVIE_PER_AGE_BAND_SQL, ["age_band"]),
     ("demographic_cube", dem.run_demographic_cube, dem.DEMOGRAPHIC_CUBE_SQL, ["gender", "age_band"]),
