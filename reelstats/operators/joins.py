@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SALT = "_salt"
@@ -32,3 +33,32 @@ def salted_join(
     salted_small = small.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted_big.join(salted_small, [*keys, SALT], how).drop(SALT)
 
+
+
+# Size units accepted by Spark byte settings such as spark.sql.autoBroadcastJoinThreshold.
+_UNITS = {"b": 1, "k": 1024, "kb": 1024, "m": 1024**2, "mb": 1024**2, "g": 1024**3, "gb": 1024**3, "t": 1024**4, "tb": 1024**4}
+
+# Bytes assumed per row of a broadcast dimension (an id and one or two short attributes).
+BYTES_PER_DIMENSION_ROW = 128
+
+
+def broadcast_limit_bytes(spark: SparkSession) -> int:
+    """The session's broadcast threshold in bytes (negative when broadcasting is off)."""
+    text = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760b").strip().lower()
+    match = re.fullmatch(r"(-?\d+)\s*([a-z]*)", text)
+    if not match:
+        return -1
+    return int(match.group(1)) * _UNITS.get(match.group(2) or "b", 1)
+
+
+def fits_broadcast(bound: DataFrame, bytes_per_row: int = BYTES_PER_DIMENSION_ROW) -> bool:
+    """Whether a table with at most ``bound.count()`` rows is small enough to broadcast.
+
+    Reads at most (limit + 1) rows of ``bound``, so the check is cheap however
+    large the table is.
+    """
+    limit = broadcast_limit_bytes(bound.sparkSession)
+    if limit <= 0:
+        return False
+    max_rows = limit // bytes_per_row
+    return bound.limit(max_rows + 1).count() <= max_rows

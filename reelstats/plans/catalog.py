@@ -7,9 +7,9 @@ Scale notes that apply to every query built from these helpers:
   (user, movie) sums meet the user table, so even a user who wrote a third of
   all rows brings at most one row per movie to that join.
 * Dimension tables are reduced to one row per id first, so joins never
-  multiply ratings.  Nothing is force-broadcast: Spark broadcasts a side only
-  when its measured size is under the broadcast threshold and sort-merges it
-  otherwise.
+  multiply ratings.  The user table is broadcast only after a bounded row
+  count shows it fits the session's broadcast threshold; otherwise Spark
+  decides from its measured sizes and sort-merges large sides.
 * Genre lists are unnested on the movie table, never per rating.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.functions import AGE_BANDS, GENDERS, age_band, split_tags
-from reelstats.operators import kept_movies, kept_users, rating_sums
+from reelstats.operators import fits_broadcast, kept_movies, kept_users, rating_sums
 
 
 def rated(ratings: DataFrame) -> DataFrame:
@@ -91,23 +91,38 @@ def banded_users(users: DataFrame) -> DataFrame:
     return kept.withColumn("age_band", age_band("age"))
 
 
-def rated_pairs_with_segment(ratings: DataFrame, segments: DataFrame, segment: str) -> DataFrame:
-    """(user, movie) rating sums of users in ``segments``, with the user's segment.
+def rated_pairs_with_segment(
+    ratings: DataFrame, segments: DataFrame, segment: str, size_bound: DataFrame | None = None
+) -> DataFrame:
+    """Rating sums of users in ``segments`` per (user, movie), with the user's segment.
 
-    Ratings are summed per (user, movie) before the join, so any one user
-    brings at most one row per movie to it, however many ratings they wrote.
+    ``size_bound`` is a table with at least as many rows as ``segments`` (the
+    raw user table).  When it fits under the session's broadcast threshold,
+    the segments are broadcast to the rating rows, so ratings are not
+    shuffled for the join and a very active user costs nothing extra.
+    Otherwise ratings are first summed per (user, movie) and then
+    shuffle-joined, so any one user brings at most one row per movie to the
+    join however many ratings they wrote.  Both ways give the same sums.
     """
-    return pair_sums(ratings).join(segments.select("user_id", segment), "user_id")
-
-
-def segment_pair_sums(ratings: DataFrame, segments: DataFrame, segment: str) -> DataFrame:
+    keyed = segments.select("user_id", segment)
+    if size_bound is not None and fits_broadcast(size_bound):
+        rows = rated(ratings).select(
+            "user_id", "movie_id", F.col("rating").alias("rating_sum"), F.lit(1).cast("bigint").alias("n_ratings")
+        )
+        return rows.join(F.broadcast(keyed), "user_id")
+    return pair_sums(ratings).join(keyed, "user_id")
+
+
+def segment_pair_sums(
+    ratings: DataFrame, segments: DataFrame, segment: str, size_bound: DataFrame | None = None
+) -> DataFrame:
     """Per (movie_id, segment): rating sums over raters of that segment.
 
     ``segments`` has one row per user_id with the segment column.  Ratings are
     first summed per (user, movie), so the join with users carries at most one
     row per movie for any user, however many ratings they wrote.
     """
-    pairs = rated_pairs_with_segment(ratings, segments, segment)
+    pairs = rated_pairs_with_segment(ratings, segments, segment, size_bound)
     return pairs.groupBy("movie_id", segment).agg(
         F.sum("rating_sum").alias("rating_sum"),
         F.sum("n_ratings").cast("bigint").alias("n_ratings"),

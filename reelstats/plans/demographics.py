@@ -26,28 +26,32 @@ def user_age_bands(users: DataFrame) -> DataFrame:
     return kept_users(users).select("user_id", "age", age_band("age").alias("age_band"))
 
 
-def gender_means(ratings: DataFrame, genders: DataFrame, movies: DataFrame) -> DataFrame:
+def gender_means(
+    ratings: DataFrame, genders: DataFrame, movies: DataFrame, size_bound: DataFrame | None = None
+) -> DataFrame:
     """Per movie: male and female means, given one (user_id, gender) row per counted user."""
-    pairs = rated_pairs_with_segment(ratings, genders, "gender")
+    pairs = rated_pairs_with_segment(ratings, genders, "gender", size_bound)
     wide = pivot_means(pairs, ["movie_id"], "gender", GENDERS, ["male_avg", "female_avg"])
     return label_movies(wide, movies).select("movie_id", "title", "male_avg", "female_avg")
 
 
-def age_band_means(ratings: DataFrame, bands: DataFrame, movies: DataFrame) -> DataFrame:
+def age_band_means(
+    ratings: DataFrame, bands: DataFrame, movies: DataFrame, size_bound: DataFrame | None = None
+) -> DataFrame:
     """Per movie: the mean in each age band, given one (user_id, age_band) row per user."""
-    pairs = rated_pairs_with_segment(ratings, bands, "age_band")
+    pairs = rated_pairs_with_segment(ratings, bands, "age_band", size_bound)
     wide = pivot_means(pairs, ["movie_id"], "age_band", AGE_BANDS, AGE_COLUMNS)
     return label_movies(wide, movies).select("movie_id", "title", *AGE_COLUMNS)
 
 
 def movie_ratings_by_gender(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
     """Per movie rated by an 'M' or 'F' user: the mean rating of each gender."""
-    return gender_means(ratings, gendered_users(users), movies)
+    return gender_means(ratings, gendered_users(users), movies, users)
 
 
 def movie_ratings_by_age(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
     """Per movie rated by a user with a known age: the mean rating in each age band."""
-    return age_band_means(ratings, banded_users(users), movies)
+    return age_band_means(ratings, banded_users(users), movies, users)
 
 
 def rated_by_either_gender(ratings: DataFrame, users: DataFrame) -> DataFrame:
@@ -65,7 +69,7 @@ def gender_gap_movies(
     ratings: DataFrame, users: DataFrame, movies: DataFrame, min_each: int = 5
 ) -> DataFrame:
     """Movies with at least ``min_each`` ratings from each gender and the male-minus-female gap."""
-    sums = rated_pairs_with_segment(ratings, gendered_users(users), "gender")
+    sums = rated_pairs_with_segment(ratings, gendered_users(users), "gender", users)
     male, female = (F.col("gender") == "M"), (F.col("gender") == "F")
     wide = sums.groupBy("movie_id").agg(
         F.coalesce(F.sum(F.when(male, F.col("n_ratings"))), F.lit(0)).cast("bigint").alias("n_male"),
@@ -88,7 +92,7 @@ def top_movie_per_age_band(
     ratings: DataFrame, users: DataFrame, movies: DataFrame, min_ratings: int = 5
 ) -> DataFrame:
     """Per age band, the titled movie with the best mean among those with enough band ratings."""
-    sums = segment_pair_sums(ratings, banded_users(users), "age_band").withColumn("avg_rating", mean_of())
+    sums = segment_pair_sums(ratings, banded_users(users), "age_band", users).withColumn("avg_rating", mean_of())
     sums = sums.where((F.col("n_ratings") >= min_ratings) & positive_score("avg_rating"))
     cands = sums.join(titled_movies(movies), "movie_id")
     return best_per_group(
@@ -117,14 +121,14 @@ def demographic_cube(ratings: DataFrame, users: DataFrame) -> DataFrame:
 
 def genre_by_gender(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> DataFrame:
     """Rating-weighted mean and count per (genre, gender)."""
-    sums = segment_pair_sums(ratings, gendered_users(users), "gender")
+    sums = segment_pair_sums(ratings, gendered_users(users), "gender", users)
     out = weighted_genre_sums(sums, movies, keys=["gender"])
     return out.select("genre", "gender", mean_of().alias("avg_rating"), "n_ratings")
 
 
 def genre_by_age_band(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> DataFrame:
     """Rating-weighted mean and count per (genre, age band)."""
-    sums = segment_pair_sums(ratings, banded_users(users), "age_band")
+    sums = segment_pair_sums(ratings, banded_users(users), "age_band", users)
     out = weighted_genre_sums(sums, movies, keys=["age_band"])
     return out.select("genre", "age_band", mean_of().alias("avg_rating"), "n_ratings")
 

@@ -96,7 +96,7 @@ def gender_report_job(spark: SparkSession, input_dir: str, output_dir: str) -> D
     users = one_row_per_key(parse_lines(user_lines, USER_GENDER_LAYOUT), "user_id", ["gender", "age_text"])
     genders = users.where(F.col("gender").isin(*GENDERS)).select("user_id", "gender")
     ratings = parse_lines(rating_lines, RATING_LAYOUT)
-    report = render_gender_report(gender_means(ratings, genders, movies))
+    report = render_gender_report(gender_means(ratings, genders, movies, user_lines))
     rejects = [
         rejected_lines(movie_lines, MOVIE_WITH_GENRES_LAYOUT),
         rejected_lines(user_lines, USER_GENDER_LAYOUT),
@@ -114,7 +114,7 @@ def age_report_job(spark: SparkSession, input_dir: str, output_dir: str) -> Data
     users = one_row_per_key(parse_lines(user_lines, USER_LAYOUT), "user_id", ["gender", "age"])
     bands = users.select("user_id", age_band("age").alias("age_band"))
     ratings = parse_lines(rating_lines, RATING_LAYOUT)
-    report = render_age_report(age_band_means(ratings, bands, movies))
+    report = render_age_report(age_band_means(ratings, bands, movies, user_lines))
     rejects = [
         rejected_lines(movie_lines, MOVIE_WITH_GENRES_LAYOUT),
         rejected_lines(user_lines, USER_LAYOUT),

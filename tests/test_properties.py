@@ -2,7 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from reelstats.plans import genres, movies
+from reelstats.operators.joins import broadcast_limit_bytes, fits_broadcast
+from reelstats.plans import demographics, genres, movies
 from reelstats.plans.catalog import genre_tokens
 from reelstats.sources import read_tables
 from tests.compare import assert_same_rows, table_dir
@@ -69,3 +70,36 @@ def test_empty_ratings_give_empty_results(spark):
     assert movies.movie_rating_summary(empty, movie_table).count() == 0
     assert movies.top_rated_movie(empty, movie_table).count() == 0
     assert genres.genre_rating_summary(empty, movie_table).count() == 0
+
+
+def test_user_join_gives_the_same_result_with_and_without_broadcast(spark):
+    folder = table_dir("odd")
+    runners = [
+        demographics.run_movie_ratings_by_gender,
+        demographics.run_movie_ratings_by_age,
+        demographics.run_gender_gap_movies,
+        demographics.run_genre_by_age_band,
+    ]
+    broadcast = [r(spark, folder).toPandas() for r in runners]
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for runner, expected in zip(runners, broadcast):
+            df = runner(spark, folder)
+            assert_same_rows(df, expected, list(df.columns)[:2])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_broadcast_check_reads_the_session_threshold(spark):
+    small = spark.range(10)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1MB")
+        assert broadcast_limit_bytes(spark) == 1024 * 1024
+        assert fits_broadcast(small)
+        assert not fits_broadcast(spark.range(20000))
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        assert not fits_broadcast(small)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
