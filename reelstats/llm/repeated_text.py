@@ -20,7 +20,7 @@ REPEAT_BYTES = 50
 GRAM_BYTES = 16
 CHUNK_BYTES = 100_000
 # Different stretches and their occurrences that are sorted together.
-SORTED_BYTES = 1_000_000
+SORTED_BYTES = 500_000
 WAITING = 200_000
 # Ends each text in a sorted chunk; this byte never occurs in UTF-8.
 END = 255
@@ -104,11 +104,12 @@ def in_several_documents(stretches: DataFrame) -> DataFrame:
 def least_owner(texts: list[bytes], owners: np.ndarray, length: int = REPEAT_BYTES) -> list[np.ndarray]:
     """For each string of ``length`` bytes in each text, the smallest owner of a text that holds it.
 
-    Sorts all suffixes by their first 64 bytes or more and extends strings
-    backwards on the Burrows-Wheeler transform, all intervals of one length at
-    a time.  A suffix preceded by byte c belongs to the interval of c and its
-    interval before; so the places where the common prefix is shorter than the
-    current length appear in order of their value.  It stops at ``length``.
+    Sorts all suffixes by their first bytes, twice as many each time, and then
+    extends strings backwards on the Burrows-Wheeler transform, all intervals
+    of one length at a time.  A suffix preceded by byte c belongs to the
+    interval of c and its interval before; so the places where the common
+    prefix is shorter than the current length appear in order of their value.
+    The first intervals are those of the last sort but one; it stops at ``length``.
     """
     data = np.frombuffer(b"".join([t + bytes([END]) for t in texts]), dtype=np.uint8)
     n = len(data)
@@ -116,22 +117,25 @@ def least_owner(texts: list[bytes], owners: np.ndarray, length: int = REPEAT_BYT
     for shift in (1, 2, 4):
         packed = packed[:-shift] << np.uint64(8 * shift) | packed[shift:]
     key, depth = packed[:n], 8
+    interval = np.zeros(n, dtype=np.int32)
+    known = 0
     while True:
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         ordered = key[order]
         rank = np.empty(n, dtype=np.int64)
         rank[order] = np.cumsum(np.concatenate([[0], ordered[1:] != ordered[:-1]]))
         if depth >= length:
             break
-        key = (rank << 32) + np.concatenate([rank[depth:] + 1, np.zeros(min(depth, n), np.int64)])[:n]
+        key, known = (rank << 32) + np.concatenate([rank[depth:] + 1, np.zeros(min(depth, n), np.int64)])[:n], depth
         depth *= 2
+    if known:
+        interval = (key[order] >> 32).astype(np.int32)
     place = np.empty(n, dtype=np.int64)
     place[order] = np.arange(n)
     follower = place[(order + 1) % n]
     head = data[order]
     new_byte = np.concatenate([[True], head[1:] != head[:-1]])
-    interval = np.zeros(n, dtype=np.int32)
-    for _ in range(length):
+    for _ in range(known, length):
         before = interval[follower]
         border = new_byte.copy()
         border[1:] |= before[1:] != before[:-1]
@@ -148,21 +152,35 @@ def least_owner(texts: list[bytes], owners: np.ndarray, length: int = REPEAT_BYT
 
 
 def cut_stretches(documents: DataFrame, shared: DataFrame) -> DataFrame:
-    """The bytes of shared stretches: (key, doc_id, start, bytes)."""
+    """The bytes of shared stretches: (key, doc_id, start, bytes), from documents of (doc_id, _source_text)."""
+
+    def cut(ids: list, texts: list, places: list) -> pa.RecordBatch:
+        sizes = [len(p) for p in places]
+        own = pa.concat_arrays(places)
+        spans = own.field("place").to_numpy()
+        starts = spans >> 32
+        ends = starts + (spans & 0xFFFFFFFF) + REPEAT_BYTES - 1
+        owners = np.repeat(np.arange(len(texts)), sizes)
+        strings = [texts[i][a:b] for i, a, b in zip(owners.tolist(), starts.tolist(), ends.tolist())]
+        columns = [own.field("key"), pa.array(np.array(ids)[owners]), pa.array(starts), pa.array(strings, pa.binary())]
+        return pa.RecordBatch.from_arrays(columns, names=["key", "doc_id", "start", "bytes"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for number, text in enumerate(batch["text"].to_pylist()):
-                data, own = text.encode(), batch["places"][number].values
-                keys, places = own.field("key"), own.field("place").to_numpy()
-                starts = places >> 32
-                ends = starts + (places & 0xFFFFFFFF) + REPEAT_BYTES - 1
-                cut = [data[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
-                ids = np.full(len(cut), batch["doc_id"][number].as_py())
-                yield pa.RecordBatch.from_arrays([keys, pa.array(ids), pa.array(starts), pa.array(cut, pa.binary())], names=["key", "doc_id", "start", "bytes"])
+            ids, texts, places, size = [], [], [], 0
+            for number, text in enumerate(batch["_source_text"]):
+                ids.append(batch["doc_id"][number].as_py())
+                texts.append(text.as_py().encode())
+                places.append(batch["places"][number].values)
+                size += len(texts[-1])
+                if size >= SORTED_BYTES:
+                    yield cut(ids, texts, places)
+                    ids, texts, places, size = [], [], [], 0
+            if ids:
+                yield cut(ids, texts, places)
 
     places = shared.groupBy("doc_id").agg(F.collect_list(F.struct("key", "place")).alias("places"))
-    return documents.select("doc_id", "text").join(places, "doc_id").mapInArrow(run, "key long, doc_id long, start long, bytes binary")
+    return documents.join(places, "doc_id").select("doc_id", "_source_text", "places").mapInArrow(run, "key long, doc_id long, start long, bytes binary")
 
 
 def repeated_ranges(stretches: DataFrame) -> DataFrame:
@@ -181,10 +199,15 @@ def repeated_ranges(stretches: DataFrame) -> DataFrame:
 
         def answer() -> pa.RecordBatch:
             least = least_owner([text for _, text in known], np.array(owners))
+            bounds = [(int(own.min()), int(own.max())) for own in least]
             found: list[tuple[int, int, int]] = []
             for doc, start, number in waiting:
-                covered = np.flatnonzero(np.diff(least[number] < doc, prepend=False, append=False))
-                found += [(doc, start + a, start + b + REPEAT_BYTES - 1) for a, b in covered.reshape(-1, 2).tolist()]
+                low, high = bounds[number]
+                if high < doc:
+                    found.append((doc, start, start + len(least[number]) + REPEAT_BYTES - 1))
+                elif low < doc:
+                    covered = np.flatnonzero(np.diff(least[number] < doc, prepend=False, append=False))
+                    found += [(doc, start + a, start + b + REPEAT_BYTES - 1) for a, b in covered.reshape(-1, 2).tolist()]
             waiting.clear()
             return pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in range(3)], names=["doc_id", "first", "last"])
 
@@ -214,7 +237,8 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     compared as they are in the input.  All columns but ``text`` stay, and
     ``n_bytes``, ``n_removed``, ``n_spans`` (runs of removed bytes) and ``kept``
     (binary, the remaining bytes) follow, replacing columns of these names.  A
-    null text is empty; texts under 50 bytes stay whole.  doc_id is unique.
+    null text is empty; texts under 50 bytes stay whole.  doc_id is unique; a
+    row without one has no place in the order and is left out.
     """
     names = ["n_bytes", "n_removed", "n_spans", "kept"]
 
@@ -235,9 +259,11 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
             columns = [pa.array([m[i] for m in made], pa.binary() if i == 3 else pa.int64()) for i in range(4)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-2], *columns], names=[*batch.schema.names[:-2], *names])
 
-    shared = cut_lineage(in_several_documents(all_stretches(documents)))
-    ranges = repeated_ranges(cut_stretches(documents, shared)).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("_ranges"))
-    others = without(documents.withColumn("_source_text", F.col("text")), ["text", *names])
+    shared = cut_lineage(in_several_documents(all_stretches(documents.where(F.col("doc_id").isNotNull()))))
+    identified = documents.where(F.col("doc_id").isNotNull())
+    others = without(identified.withColumn("_source_text", F.col("text")), ["text", *names])
+    # Both joins read the same columns in the same order, so the texts are shuffled once.
+    ranges = repeated_ranges(cut_stretches(others, shared)).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("_ranges"))
     added = [StructField(n, BinaryType() if n == "kept" else LongType()) for n in names]
     return others.join(ranges, "doc_id", "left").select(*others.columns, "_ranges").mapInArrow(run, StructType([*others.schema.fields[:-1], *added]))
 
@@ -245,7 +271,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
 def run_remove_repeats(spark: SparkSession, table_dir: str) -> DataFrame:
     """How much of every document earlier documents hold, and a digest of the rest."""
     (documents,) = read_tables(spark, table_dir, "documents")
-    return remove_repeats(documents).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return remove_repeats(documents.select("doc_id", "text")).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
 def without_repeats(documents: DataFrame) -> DataFrame:
