@@ -29,6 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     repeated edges are allowed; a node with only a loop is left out.
     """
     ordered = edges.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    ordered = cut_lineage(ordered)
     seen = None
     while True:
         ordered = cut_lineage(_stars(_stars(ordered, larger=True), larger=False))

@@ -172,7 +172,8 @@ def join_similar(documents: DataFrame, similarity: float = SIMILARITY) -> DataFr
     shared = placed.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).where(F.col("first") < F.col("last"))
     groups = connected_components(placed.join(shared, "bucket").select(F.col("node").alias("a"), F.col("first").alias("b")))
     sized = groups.join(groups.groupBy("component").agg(F.count("*").alias("n_texts")), "component").withColumnRenamed("component", "group")
-    grouped = sized.join(documents.select(F.col("doc_id").alias("node"), "text"), "node").select("group", "n_texts", "node", "text")
+    # The number of near copies grows with the corpus, so they are never broadcast.
+    grouped = sized.hint("merge").join(documents.select(F.col("doc_id").alias("node"), "text"), "node").select("group", "n_texts", "node", "text")
     links = cut_lineage(compare_groups(shingle_sets(grouped), similarity))
     classes = connected_components(links.select(F.col("node").alias("a"), F.col("other").alias("b")))
     counted = classes.join(links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node")
