@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.functions import AGE_BANDS, GENDERS, age_band, split_tags
-from reelstats.operators import fits_broadcast, kept_movies, kept_users, rating_sums
+from reelstats.operators import kept_movies, kept_users, rating_sums, salted_join
 
 
 def rated(ratings: DataFrame) -> DataFrame:
@@ -74,10 +74,12 @@ def movie_labels(movies: DataFrame) -> DataFrame:
 def label_movies(stats: DataFrame, movies: DataFrame) -> DataFrame:
     """Add ``title``: the listed title when the movie has genres, else the movie_id.
 
-    A left join, so movies missing from the table keep their rows.
+    A left join, so movies missing from the table keep their rows.  A listed
+    movie without a title keeps its NULL title.
     """
-    joined = stats.join(movie_labels(movies), "movie_id", "left")
-    return joined.withColumn("title", F.coalesce(F.col("listed_title"), F.col("movie_id"))).drop("listed_title")
+    labels = movie_labels(movies).withColumn("is_listed", F.lit(True))
+    title = F.when(F.col("is_listed"), F.col("listed_title")).otherwise(F.col("movie_id"))
+    return stats.join(labels, "movie_id", "left").withColumn("title", title).drop("listed_title", "is_listed")
 
 
 def gendered_users(users: DataFrame) -> DataFrame:
@@ -91,38 +93,22 @@ def banded_users(users: DataFrame) -> DataFrame:
     return kept.withColumn("age_band", age_band("age"))
 
 
-def rated_pairs_with_segment(
-    ratings: DataFrame, segments: DataFrame, segment: str, size_bound: DataFrame | None = None
-) -> DataFrame:
-    """Rating sums of users in ``segments`` per (user, movie), with the user's segment.
+def rated_pairs_with_segment(ratings: DataFrame, segments: DataFrame, segment: str) -> DataFrame:
+    """Each rating of a user in ``segments`` as a sum of one, with the user's segment.
 
-    ``size_bound`` is a table with at least as many rows as ``segments`` (the
-    raw user table).  When it fits under the session's broadcast threshold,
-    the segments are broadcast to the rating rows, so ratings are not
-    shuffled for the join and a very active user costs nothing extra.
-    Otherwise ratings are first summed per (user, movie) and then
-    shuffle-joined, so any one user brings at most one row per movie to the
-    join however many ratings they wrote.  Both ways give the same sums.
+    The join is salted by movie, so a very active user is spread over tasks.
+    Spark broadcasts the segments itself where it measures them as small.
     """
-    keyed = segments.select("user_id", segment)
-    if size_bound is not None and fits_broadcast(size_bound):
-        rows = rated(ratings).select(
-            "user_id", "movie_id", F.col("rating").alias("rating_sum"), F.lit(1).cast("bigint").alias("n_ratings")
-        )
-        return rows.join(F.broadcast(keyed), "user_id")
-    return pair_sums(ratings).join(keyed, "user_id")
-
-
-def segment_pair_sums(
-    ratings: DataFrame, segments: DataFrame, segment: str, size_bound: DataFrame | None = None
-) -> DataFrame:
+    rows = rated(ratings).select("user_id", "movie_id", F.col("rating").alias("rating_sum"), F.lit(1).cast("bigint").alias("n_ratings"))
+    return salted_join(rows, segments.select("user_id", segment), ["user_id"], ["movie_id"])
+
+
+def segment_pair_sums(ratings: DataFrame, segments: DataFrame, segment: str) -> DataFrame:
     """Per (movie_id, segment): rating sums over raters of that segment.
 
-    ``segments`` has one row per user_id with the segment column.  Ratings are
-    first summed per (user, movie), so the join with users carries at most one
-    row per movie for any user, however many ratings they wrote.
+    ``segments`` has one row per user_id with the segment column.
     """
-    pairs = rated_pairs_with_segment(ratings, segments, segment, size_bound)
+    pairs = rated_pairs_with_segment(ratings, segments, segment)
     return pairs.groupBy("movie_id", segment).agg(
         F.sum("rating_sum").alias("rating_sum"),
         F.sum("n_ratings").cast("bigint").alias("n_ratings"),

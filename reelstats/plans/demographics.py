@@ -27,31 +27,31 @@ def user_age_bands(users: DataFrame) -> DataFrame:
 
 
 def gender_means(
-    ratings: DataFrame, genders: DataFrame, movies: DataFrame, size_bound: DataFrame | None = None
+    ratings: DataFrame, genders: DataFrame, movies: DataFrame
 ) -> DataFrame:
     """Per movie: male and female means, given one (user_id, gender) row per counted user."""
-    pairs = rated_pairs_with_segment(ratings, genders, "gender", size_bound)
+    pairs = rated_pairs_with_segment(ratings, genders, "gender")
     wide = pivot_means(pairs, ["movie_id"], "gender", GENDERS, ["male_avg", "female_avg"])
     return label_movies(wide, movies).select("movie_id", "title", "male_avg", "female_avg")
 
 
 def age_band_means(
-    ratings: DataFrame, bands: DataFrame, movies: DataFrame, size_bound: DataFrame | None = None
+    ratings: DataFrame, bands: DataFrame, movies: DataFrame
 ) -> DataFrame:
     """Per movie: the mean in each age band, given one (user_id, age_band) row per user."""
-    pairs = rated_pairs_with_segment(ratings, bands, "age_band", size_bound)
+    pairs = rated_pairs_with_segment(ratings, bands, "age_band")
     wide = pivot_means(pairs, ["movie_id"], "age_band", AGE_BANDS, AGE_COLUMNS)
     return label_movies(wide, movies).select("movie_id", "title", *AGE_COLUMNS)
 
 
 def movie_ratings_by_gender(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
     """Per movie rated by an 'M' or 'F' user: the mean rating of each gender."""
-    return gender_means(ratings, gendered_users(users), movies, users)
+    return gender_means(ratings, gendered_users(users), movies)
 
 
 def movie_ratings_by_age(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
     """Per movie rated by a user with a known age: the mean rating in each age band."""
-    return age_band_means(ratings, banded_users(users), movies, users)
+    return age_band_means(ratings, banded_users(users), movies)
 
 
 def rated_by_either_gender(ratings: DataFrame, users: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def gender_gap_movies(
     ratings: DataFrame, users: DataFrame, movies: DataFrame, min_each: int = 5
 ) -> DataFrame:
     """Movies with at least ``min_each`` ratings from each gender and the male-minus-female gap."""
-    sums = rated_pairs_with_segment(ratings, gendered_users(users), "gender", users)
+    sums = rated_pairs_with_segment(ratings, gendered_users(users), "gender")
     male, female = (F.col("gender") == "M"), (F.col("gender") == "F")
     wide = sums.groupBy("movie_id").agg(
         F.coalesce(F.sum(F.when(male, F.col("n_ratings"))), F.lit(0)).cast("bigint").alias("n_male"),
@@ -121,7 +121,7 @@ def demographic_cube(ratings: DataFrame, users: DataFrame) -> DataFrame:
 
 def genre_by_gender(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> DataFrame:
     """Rating-weighted mean and count per (genre, gender)."""
-    sums = segment_pair_sums(ratings, gendered_users(users), "gender", users)
+    sums = segment_pair_sums(ratings, gendered_users(users), "gender")
     out = weighted_genre_sums(sums, movies, keys=["gender"])
     return out.select("genre", "gender", mean_of().alias("avg_rating"), "n_ratings")
 
@@ -181,7 +181,7 @@ SELECT user_id, age,
 FROM kept_users"""
 
 MOVIE_RATINGS_BY_GENDER_SQL = with_ctes(KEPT_MOVIES, KEPT_USERS, _LABEL) + """
-SELECT r.movie_id, coalesce(any_value(l.title), r.movie_id) AS title,
+SELECT r.movie_id, any_value(CASE WHEN l.movie_id IS NULL THEN r.movie_id ELSE l.title END) AS title,
        avg(CASE WHEN u.gender = 'M' THEN r.rating END) AS male_avg,
        avg(CASE WHEN u.gender = 'F' THEN r.rating END) AS female_avg
 FROM ratings r JOIN kept_users u ON r.user_id = u.user_id LEFT JOIN labels l ON r.movie_id = l.movie_id
@@ -189,7 +189,7 @@ WHERE r.rating IS NOT NULL AND u.gender IN ('M', 'F')
 GROUP BY r.movie_id"""
 
 MOVIE_RATINGS_BY_AGE_SQL = with_ctes(KEPT_MOVIES, KEPT_USERS, BANDED_USERS, _LABEL) + """
-SELECT r.movie_id, coalesce(any_value(l.title), r.movie_id) AS title,
+SELECT r.movie_id, any_value(CASE WHEN l.movie_id IS NULL THEN r.movie_id ELSE l.title END) AS title,
        avg(CASE WHEN u.age_band = '0-18' THEN r.rating END) AS avg_0_18,
        avg(CASE WHEN u.age_band = '18-35' THEN r.rating END) AS avg_18_35,
        avg(CASE WHEN u.age_band = '35-50' THEN r.rating END) AS avg_35_50,
@@ -214,7 +214,7 @@ g AS (
          avg(CASE WHEN u.gender = 'F' THEN r.rating END) AS female_avg
   FROM ratings r JOIN kept_users u ON r.user_id = u.user_id
   WHERE r.rating IS NOT NULL AND u.gender IN ('M', 'F') GROUP BY r.movie_id)
-SELECT g.movie_id, coalesce(l.title, g.movie_id) AS title, n_male, n_female, male_avg, female_avg,
+SELECT g.movie_id, CASE WHEN l.movie_id IS NULL THEN g.movie_id ELSE l.title END AS title, n_male, n_female, male_avg, female_avg,
        male_avg - female_avg AS gap
 FROM g LEFT JOIN labels l ON g.movie_id = l.movie_id
 WHERE n_male >= 5 AND n_female >= 5"""

@@ -131,7 +131,7 @@ g AS (
          sum(CASE WHEN u.gender = 'F' THEN r.rating END) AS fs, count(CASE WHEN u.gender = 'F' THEN 1 END) AS fn
   FROM ratings r JOIN kept_users u ON r.user_id = u.user_id
   WHERE r.rating IS NOT NULL AND u.gender IN ('M', 'F') GROUP BY r.movie_id),
-lab AS (SELECT g.*, coalesce(l.title, g.movie_id) AS label FROM g LEFT JOIN labels l ON g.movie_id = l.movie_id),
+lab AS (SELECT g.*, CASE WHEN l.movie_id IS NULL THEN g.movie_id ELSE l.title END AS label FROM g LEFT JOIN labels l ON g.movie_id = l.movie_id),
 one AS (SELECT * FROM lab QUALIFY row_number() OVER (PARTITION BY label ORDER BY movie_id DESC) = 1)
 SELECT 0 AS section, label,
        'Male: ' || CASE WHEN mn > 0 THEN """ + _CELL_M + """ ELSE '0.00' END ||
@@ -153,6 +153,6 @@ g AS (
          ', 35-50: ' || """ + _age_cell("35-50") + """ || ', 50+: ' || """ + _age_cell("50+") + """ || ', ' AS text
   FROM ratings r JOIN banded_users u ON r.user_id = u.user_id
   WHERE r.rating IS NOT NULL GROUP BY r.movie_id),
-lab AS (SELECT g.*, coalesce(l.title, g.movie_id) AS label FROM g LEFT JOIN labels l ON g.movie_id = l.movie_id)
+lab AS (SELECT g.*, CASE WHEN l.movie_id IS NULL THEN g.movie_id ELSE l.title END AS label FROM g LEFT JOIN labels l ON g.movie_id = l.movie_id)
 SELECT 0 AS section, label, text FROM lab
 QUALIFY row_number() OVER (PARTITION BY label ORDER BY movie_id DESC) = 1"""

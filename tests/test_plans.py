@@ -85,3 +85,13 @@ def test_single_partition_steps_only_merge_partial_aggregates(spark, runner):
         if "Exchange SinglePartition" in line:
             below = " ".join(lines[i + 1:i + 3])
             assert "keys=[], functions=[partial_" in below, "\n".join(lines[i:i + 3])
+
+
+def test_demographic_labels_keep_a_listed_null_title(spark):
+    # Made up for the test: 1 has no title, 2 an empty one, 3 no genres, 4 isn't listed.
+    movies = spark.createDataFrame([("1", None, "Drama"), ("2", "", "Drama"), ("3", "Third", None)], "movie_id string, title string, genres string")
+    users = spark.createDataFrame([("u", "M", 20)], "user_id string, gender string, age int")
+    ratings = spark.createDataFrame([("u", m, 3.0) for m in "1234"], "user_id string, movie_id string, rating double")
+    expected = {"1": None, "2": "", "3": "3", "4": "4"}
+    for query in (demographics.movie_ratings_by_gender, demographics.movie_ratings_by_age):
+        assert {r.movie_id: r.title for r in query(ratings, users, movies).collect()} == expected

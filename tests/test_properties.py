@@ -2,7 +2,6 @@
 
 from pyspark.sql import functions as F
 
-from reelstats.operators.joins import broadcast_limit_bytes, fits_broadcast
 from reelstats.plans import demographics, genres, movies
 from reelstats.plans.catalog import genre_tokens
 from reelstats.sources import read_tables
@@ -89,17 +88,3 @@ def test_user_join_gives_the_same_result_with_and_without_broadcast(spark):
             assert_same_rows(df, expected, list(df.columns)[:2])
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-
-
-def test_broadcast_check_reads_the_session_threshold(spark):
-    small = spark.range(10)
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    try:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1MB")
-        assert broadcast_limit_bytes(spark) == 1024 * 1024
-        assert fits_broadcast(small)
-        assert not fits_broadcast(spark.range(20000))
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-        assert not fits_broadcast(small)
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
