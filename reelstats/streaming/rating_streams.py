@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelstats.operators import mean_of
-from reelstats.streaming.sinks import batch_writer, read_latest
+from reelstats.streaming.sinks import keyed_table_writer
 
 RATINGS_SCHEMA = (
     "user_id string, movie_id string, rating double, rated_at timestamp, ingested_at timestamp"
@@ -57,17 +57,15 @@ def hourly_counts(stream: DataFrame) -> DataFrame:
 
 
 def start_hourly_counts(spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch=None):
-    """Start the hourly count query; windows are upserted into ``table`` as they change."""
+    """Start the hourly count query; ``table`` holds one row per window and follows every change."""
     stream = read_rating_stream(spark, source, files_per_batch)
-    return _start(hourly_counts(stream), checkpoint, "update", batch_writer(table))
+    return _start(hourly_counts(stream), checkpoint, "update", keyed_table_writer(table, ["window_start"]))
 
 
 def read_hourly_counts(spark: SparkSession, table: str) -> DataFrame:
     """The stored hourly counts: window_start, n_rows, n_ratings, avg_rating."""
-    latest = read_latest(
-        spark, table, ["window_start"], "window_start timestamp, n_rows bigint, n_ratings bigint, rating_sum double"
-    )
-    return latest.select("window_start", "n_rows", "n_ratings", mean_of().alias("avg_rating"))
+    stored = spark.read.schema("window_start timestamp, n_rows bigint, n_ratings bigint, rating_sum double").parquet(table)
+    return stored.select("window_start", "n_rows", "n_ratings", mean_of().alias("avg_rating"))
 
 
 def movie_stats_stream(stream: DataFrame) -> DataFrame:
@@ -81,20 +79,16 @@ def movie_stats_stream(stream: DataFrame) -> DataFrame:
 
 
 def start_movie_stats(spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch=None):
-    """Start the per-movie statistics query; changed movies are upserted into ``table``."""
+    """Start the per-movie statistics query; ``table`` holds one row per movie and follows every change."""
     stream = read_rating_stream(spark, source, files_per_batch)
-    return _start(movie_stats_stream(stream), checkpoint, "update", batch_writer(table))
+    return _start(movie_stats_stream(stream), checkpoint, "update", keyed_table_writer(table, ["movie_id"]))
 
 
 def read_movie_stats(spark: SparkSession, table: str) -> DataFrame:
     """The stored per-movie statistics: movie_id, n_rows, n_ratings, avg_rating, last_ingested_at."""
-    latest = read_latest(
-        spark,
-        table,
-        ["movie_id"],
-        "movie_id string, n_rows bigint, n_ratings bigint, rating_sum double, last_ingested_at timestamp",
-    )
-    return latest.select("movie_id", "n_rows", "n_ratings", mean_of().alias("avg_rating"), "last_ingested_at")
+    schema = "movie_id string, n_rows bigint, n_ratings bigint, rating_sum double, last_ingested_at timestamp"
+    stored = spark.read.schema(schema).parquet(table)
+    return stored.select("movie_id", "n_rows", "n_ratings", mean_of().alias("avg_rating"), "last_ingested_at")
 
 
 def start_rating_copy(spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch=None):

@@ -7,6 +7,7 @@ import time
 import pytest
 
 from reelstats.streaming import line_files, rating_streams
+from reelstats.streaming.sinks import keyed_table_writer
 
 UTC = dt.timezone.utc
 
@@ -75,6 +76,7 @@ def test_hourly_counts(spark, scratch_dir, source):
         n, k, s = expected.get(hour, (0, 0, 0.0))
         expected[hour] = (n + 1, k + (rating is not None), s + (rating or 0.0))
     assert got == {h: (n, k, s / k if k else None) for h, (n, k, s) in expected.items()}
+    assert spark.read.parquet(table).count() == len(expected)
 
 
 def test_movie_stats(spark, scratch_dir, source):
@@ -83,6 +85,17 @@ def test_movie_stats(spark, scratch_dir, source):
     got = {r["movie_id"]: (r["n_rows"], r["n_ratings"], r["avg_rating"]) for r in
            rating_streams.read_movie_stats(spark, table).collect()}
     assert got == {"m1": (5, 5, 13.0 / 5), "m2": (2, 1, 5.0), "m3": (2, 2, 3.5)}
+    assert spark.read.parquet(table).count() == 3
+
+
+def test_a_batch_written_again_changes_nothing(spark, scratch_dir):
+    table = os.path.join(scratch_dir, "keyed")
+    write = keyed_table_writer(table, ["k"])
+    batches = [[("a", 1), ("b", 1)], [("b", 2), ("c", 2)], [("a", 3), ("d", None)]]
+    for number, rows in enumerate(batches):
+        for _ in range(2):
+            write(spark.createDataFrame(rows, "k string, v int"), number)
+    assert sorted(map(tuple, spark.read.parquet(table).collect())) == [("a", 3), ("b", 2), ("c", 2), ("d", None)]
 
 
 def test_copy_lands_every_row_exactly_once(spark, scratch_dir, source):
