@@ -2,6 +2,7 @@
 
 import pytest
 
+from reelstats.plans import coverage as cov
 from reelstats.plans import demographics as dem
 from reelstats.plans import genres as gen
 from reelstats.plans import ingest as ing
@@ -69,6 +70,7 @@ CASES = [
     ("load_ratings", ing.run_load_ratings, ing.LOAD_RATINGS_SQL, ["file", "offset"]),
     ("quarantine_bad_lines", ing.run_quarantine_bad_lines, ing.QUARANTINE_BAD_LINES_SQL, ["file", "offset"]),
     ("line_file_summary", ing.run_line_file_summary, ing.LINE_FILE_SUMMARY_SQL, ["file"]),
+    ("report_coverage", cov.run_report_coverage, cov.REPORT_COVERAGE_SQL, ["report", "fate"]),
 ]
 
 SCALES = ["sf0.01", "odd"]
