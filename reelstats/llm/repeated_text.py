@@ -12,7 +12,7 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from reelstats.llm.batches import without
 from reelstats.llm.shingles import mix
-from reelstats.operators.iterative import cut_lineage
+from reelstats.llm.stored import store
 from reelstats.sources import read_tables
 
 REPEAT_BYTES = 50
@@ -259,7 +259,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
             columns = [pa.array([m[i] for m in made], pa.binary() if i == 3 else pa.int64()) for i in range(4)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-2], *columns], names=[*batch.schema.names[:-2], *names])
 
-    shared = cut_lineage(in_several_documents(all_stretches(documents.where(F.col("doc_id").isNotNull()))))
+    shared = store(in_several_documents(all_stretches(documents.where(F.col("doc_id").isNotNull()))), "shared-stretches")
     identified = documents.where(F.col("doc_id").isNotNull())
     others = without(identified.withColumn("_source_text", F.col("text")), ["text", *names])
     # Both joins read the same columns in the same order, so the texts are shuffled once.
