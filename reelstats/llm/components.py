@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.operators.iterative import cut_lineage
+from reelstats.llm.stored import store
 
 
 def _stars(edges: DataFrame, larger: bool) -> DataFrame:
@@ -29,10 +29,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     repeated edges are allowed; a node with only a loop is left out.
     """
     ordered = edges.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    ordered = cut_lineage(ordered)
+    ordered = store(ordered, "edges")
     seen = None
     while True:
-        ordered = cut_lineage(_stars(_stars(ordered, larger=True), larger=False))
+        ordered = store(_stars(_stars(ordered, larger=True), larger=False), "edges")
         state = ordered.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if state == seen:
             break

@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from reelstats.llm.components import connected_components
 from reelstats.llm.shingles import Shingles, in_chunks, mix
-from reelstats.operators.iterative import cut_lineage
+from reelstats.llm.stored import store
 from reelstats.sources import read_tables
 
 SIMILARITY = 0.8
@@ -165,16 +165,16 @@ def join_similar(documents: DataFrame, similarity: float = SIMILARITY) -> DataFr
     are compared.  A null text, or one without a word, is alone in its class.
     Extra columns are ignored; doc_id is unique.
     """
-    described = cut_lineage(describe(documents))
+    described = store(describe(documents), "described-texts")
     same = described.where(F.col("key_a").isNotNull()).groupBy("key_a", "key_b").agg(F.min("doc_id").alias("node"), F.first("buckets").alias("buckets"))
-    texts = cut_lineage(same)
+    texts = store(same, "different-texts")
     placed = texts.select("node", F.explode(F.array_distinct("buckets")).alias("bucket"))
     shared = placed.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).where(F.col("first") < F.col("last"))
     groups = connected_components(placed.join(shared, "bucket").select(F.col("node").alias("a"), F.col("first").alias("b")))
     sized = groups.join(groups.groupBy("component").agg(F.count("*").alias("n_texts")), "component").withColumnRenamed("component", "group")
     # The number of near copies grows with the corpus, so they are never broadcast.
     grouped = sized.hint("merge").join(documents.select(F.col("doc_id").alias("node"), "text"), "node").select("group", "n_texts", "node", "text")
-    links = cut_lineage(compare_groups(shingle_sets(grouped), similarity))
+    links = store(compare_groups(shingle_sets(grouped), similarity), "similar-texts")
     classes = connected_components(links.select(F.col("node").alias("a"), F.col("other").alias("b")))
     counted = classes.join(links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node")
     found = texts.select("key_a", "key_b", "node").join(counted, "node", "left")

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelstats.operators.iterative import cut_lineage
+from reelstats.llm.stored import store
 from reelstats.sources import read_tables
 
 NEIGHBOURS = 20
@@ -137,7 +137,7 @@ def search(queries: DataFrame, nodes: DataFrame, graph: DataFrame) -> DataFrame:
     ``queries`` are rows of (query, embedding) whose query is a node.  Each step
     follows the links of the nodes that were new in the beam.
     """
-    links = cut_lineage(both_ways(graph))
+    links = store(both_ways(graph), "links")
     vectors = nodes.select(F.col("node").alias("other"), F.col("embedding").alias("other_embedding"))
     beam = queries.select("query", F.col("query").alias("other"), inner_product(F.col("embedding"), F.col("embedding")).alias("score"), F.lit(0).alias("step"))
     best = Window.partitionBy("query").orderBy(F.desc("score"), "other")
@@ -146,7 +146,7 @@ def search(queries: DataFrame, nodes: DataFrame, graph: DataFrame) -> DataFrame:
         new = reached.join(beam.select("query", "other"), ["query", "other"], "left_anti").join(vectors, "other").join(queries, "query")
         scored = new.select("query", "other", inner_product(F.col("embedding"), F.col("other_embedding")).alias("score"), F.lit(step).alias("step"))
         ranked = beam.unionByName(scored).withColumn("place", F.row_number().over(best)).where(F.col("place") <= BEAM)
-        beam = cut_lineage(ranked.drop("place"))
+        beam = store(ranked.drop("place"), "found-vectors")
     return beam.select("query", F.col("other").alias("found"), "score")
 
 
@@ -163,11 +163,12 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = NEIGHB
     usable = usable_vectors(vectors)
     order = Window.partitionBy("embedding").orderBy("vec_id")
     placed = usable.withColumn("place", F.row_number().over(order)).where(F.col("place") <= count + 1)
-    members = cut_lineage(placed.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.sort_array(F.collect_list("vec_id")).alias("ids")))
+    grouped = placed.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.sort_array(F.collect_list("vec_id")).alias("ids"))
+    members = store(grouped, "different-vectors")
     nodes = members.select("node", "embedding")
-    graph = cut_lineage(first_links(nodes))
+    graph = store(first_links(nodes), "neighbour-graph")
     for _ in range(DESCENT_ROUNDS):
-        graph = cut_lineage(descend(graph, nodes))
+        graph = store(descend(graph, nodes), "neighbour-graph")
     asked = usable.where(is_query).join(nodes, "embedding").select(F.col("vec_id").alias("query_id"), F.col("node").alias("query"))
     found = search(asked.select("query").distinct().join(nodes.withColumnRenamed("node", "query"), "query"), nodes, graph)
     nearest = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
