@@ -22,6 +22,8 @@ CHUNK_BYTES = 100_000
 # Different stretches and their occurrences that are sorted together.
 SORTED_BYTES = 500_000
 WAITING = 200_000
+# Stretches of one key that are longer than this together are compared string by string.
+CROWDED_BYTES = 1_000_000
 # Ends each text in a sorted chunk; this byte never occurs in UTF-8.
 END = 255
 
@@ -188,7 +190,8 @@ def repeated_ranges(stretches: DataFrame) -> DataFrame:
 
     Stretches arrive by key and document.  Equal ones are sorted once, however
     often they occur.  A key with very many occurrences is answered in parts:
-    all smaller documents have been seen by then.
+    all smaller documents have been seen by then.  All different stretches of a
+    key are held at once, so crowded keys go to ``crowded_ranges`` instead.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -229,6 +232,32 @@ def repeated_ranges(stretches: DataFrame) -> DataFrame:
     return stretches.repartition("key").sortWithinPartitions("key", "doc_id").mapInArrow(run, "doc_id long, first long, last long")
 
 
+def crowded_keys(shared: DataFrame) -> DataFrame:
+    """The keys whose stretches are too long together for one task to hold."""
+    n_bytes = F.col("place").bitwiseAND(0xFFFFFFFF) + REPEAT_BYTES - 1
+    return shared.groupBy("key").agg(F.sum(n_bytes).alias("n_bytes")).where(F.col("n_bytes") > CROWDED_BYTES).select("key")
+
+
+def crowded_ranges(stretches: DataFrame) -> DataFrame:
+    """The same ranges as ``repeated_ranges``, for keys of any size.
+
+    Beside a passage that many documents share, nearly every document has a
+    stretch of its own.  A stretch that a smaller document also holds is
+    repeated whole.  The first documents of the different stretches are
+    compared by single strings, so nothing has to hold all stretches of a key.
+    """
+    stretches = store(stretches.select("doc_id", "start", "bytes"), "crowded-stretches")
+    # Stored, so that Spark can broadcast them or split a very common value over tasks.
+    owners = store(stretches.groupBy("bytes").agg(F.min("doc_id").alias("owner")), "stretch-owners")
+    owned = stretches.join(owners, "bytes")
+    whole = owned.where(F.col("doc_id") > F.col("owner")).select("doc_id", F.col("start").alias("first"), (F.col("start") + F.length("bytes")).alias("last"))
+    placed = owned.where(F.col("doc_id") == F.col("owner")).select("doc_id", "start", "bytes", F.explode(F.sequence(F.lit(0), F.length("bytes") - REPEAT_BYTES)).alias("at"))
+    strings = placed.select("doc_id", (F.col("start") + F.col("at")).alias("first"), F.substring("bytes", F.col("at") + 1, F.lit(REPEAT_BYTES)).alias("string"))
+    least = strings.groupBy("string").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("other")).where(F.col("owner") < F.col("other"))
+    later = strings.join(store(least, "string-owners"), "string").where(F.col("doc_id") > F.col("owner"))
+    return whole.unionByName(later.select("doc_id", "first", (F.col("first") + REPEAT_BYTES).alias("last")))
+
+
 def remove_repeats(documents: DataFrame) -> DataFrame:
     """What is left of each document without the strings that earlier documents hold.
 
@@ -263,7 +292,11 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     identified = documents.where(F.col("doc_id").isNotNull())
     others = without(identified.withColumn("_source_text", F.col("text")), ["text", *names])
     # Both joins read the same columns in the same order, so the texts are shuffled once.
-    ranges = repeated_ranges(cut_stretches(others, shared)).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("_ranges"))
+    crowded = store(crowded_keys(shared), "crowded-keys")
+    found = repeated_ranges(cut_stretches(others, shared.join(crowded, "key", "left_anti")))
+    if not crowded.isEmpty():
+        found = found.unionByName(crowded_ranges(cut_stretches(others, shared.join(crowded, "key", "left_semi"))))
+    ranges = found.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("_ranges"))
     added = [StructField(n, BinaryType() if n == "kept" else LongType()) for n in names]
     return others.join(ranges, "doc_id", "left").select(*others.columns, "_ranges").mapInArrow(run, StructType([*others.schema.fields[:-1], *added]))
 

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+from reelstats.llm import repeated_text
 from reelstats.llm.decontaminate import find_leaks
 from reelstats.llm.jaccard_join import join_similar
 from reelstats.llm.neighbours import nearest_neighbours
@@ -50,8 +51,8 @@ def test_similar_documents_are_those_of_all_pairs(spark):
     assert join_similar(df.limit(0)).count() == 0
 
 
-def test_removed_bytes_are_those_of_a_plain_search(spark):
-    df = documents(spark)
+def plain_search(df):
+    """Bytes, removed bytes, runs of them and the rest of each document, by looking up every string."""
     seen, expected = set(), {}
     for row in sorted(df.collect(), key=lambda r: r.doc_id):
         data = (row.text or "").encode()
@@ -63,6 +64,12 @@ def test_removed_bytes_are_those_of_a_plain_search(spark):
         seen.update(strings)
         spans = int((np.diff(gone.astype(int), prepend=0) == 1).sum())
         expected[row.doc_id] = (len(data), int(gone.sum()), spans, bytes(np.frombuffer(data, np.uint8)[~gone]))
+    return expected
+
+
+def test_removed_bytes_are_those_of_a_plain_search(spark):
+    df = documents(spark)
+    expected = plain_search(df)
     found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(df).collect()}
     assert found == expected
     left = without_repeats(df)
@@ -70,6 +77,25 @@ def test_removed_bytes_are_those_of_a_plain_search(spark):
     assert {r.doc_id for r in left.collect()} == {i for i, e in expected.items() if not e[1] or e[3].decode("utf-8", "ignore").strip()}
 
 
+def test_no_task_holds_all_stretches_beside_a_common_passage(spark, monkeypatch):
+    # Made up for the test: one passage with other words around it in every document.
+    rng = random.Random(5)
+    words = lambda n: " ".join("".join(rng.choices("abcdefgh", k=4)) for _ in range(n))
+    passage = words(40)
+    df = spark.createDataFrame([(i, f"{words(15)} {passage} {words(15)}") for i in range(120)] + [(200, "la " * 400), (201, "la " * 500)], "doc_id long, text string")
+    held = []
+
+    def watched(stretches, ranges=repeated_text.repeated_ranges):
+        held.extend(stretches.groupBy("key").agg(F.sum(F.length("bytes")).alias("n")).collect())
+        return ranges(stretches)
+
+    monkeypatch.setattr(repeated_text, "CROWDED_BYTES", 2_000, raising=False)
+    monkeypatch.setattr(repeated_text, "repeated_ranges", watched)
+    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(df).collect()}
+    assert found == plain_search(df)
+    assert max((r.n for r in held), default=0) <= 2_000
+
+
 def test_leaks_with_other_names_numbers_and_units(spark):
     # Made up for the test.
     item = "How far does Anna walk if she covers 12 km on each of the first 3 days and Anna rests after that"
