@@ -13,16 +13,17 @@ from reelstats.llm.stored import store
 from reelstats.sources import read_tables
 
 NEIGHBOURS = 20
-# Links kept for each vector of the graph, and rounds of looking at neighbours of neighbours.
+# Links kept for each vector of the graph.
 LINKS = 16
-DESCENT_ROUNDS = 3
+# Neighbours of neighbours are looked at until a round changes no more than this share of the links.
+FEW_CHANGES = 0.001
 # The first links come from comparing runs of this many rows, in so many random orders.
 RUN_ROWS = 1024
 ORDERS = 3
 ORDER_BITS = 16
-# Best vectors that a search remembers, and its steps.
+# Best vectors that a search remembers, and the nodes all over the table where each search also starts.
 BEAM = 48
-SEARCH_STEPS = 3
+STARTS = 16
 
 LINK_TYPE = "array<struct<score:float,other:long>>"
 
@@ -90,19 +91,20 @@ def first_links(nodes: DataFrame) -> DataFrame:
     return keep_best(ordered.mapInArrow(compare, "node long, other long, score float"))
 
 
-def both_ways(graph: DataFrame) -> DataFrame:
-    """Links in both directions as (node, other); of the links towards a node, LINKS chosen by hash."""
+def both_ways(graph: DataFrame, choice: int = 0) -> DataFrame:
+    """Links in both directions as (node, other); of the links towards a node, LINKS chosen by a hash with ``choice``."""
     forward = graph.select("node", F.explode("links.other").alias("other"))
-    order = Window.partitionBy("other").orderBy(F.xxhash64("node", "other"), "node")
+    order = Window.partitionBy("other").orderBy(F.xxhash64("node", "other", F.lit(choice)), "node")
     towards = forward.withColumn("place", F.row_number().over(order)).where(F.col("place") <= LINKS)
     return forward.unionByName(towards.select(F.col("other").alias("node"), F.col("node").alias("other"))).distinct()
 
 
-def descend(graph: DataFrame, nodes: DataFrame) -> DataFrame:
+def descend(graph: DataFrame, nodes: DataFrame, number: int) -> DataFrame:
     """One round of NN-descent: the neighbours of each node are compared with each other.
 
     A comparison becomes a link only if it beats the worst link that a vector
-    already has, so later rounds send little.
+    already has, so later rounds send little.  Rounds of different ``number``
+    take different links towards a node.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,23 +127,49 @@ def descend(graph: DataFrame, nodes: DataFrame) -> DataFrame:
     members = nodes.join(graph.select("node", worst.alias("worst")), "node", "left").select(
         F.col("node").alias("other"), "embedding", F.coalesce("worst", F.lit(float("-inf")).cast("float")).alias("worst")
     )
-    near = both_ways(graph).join(members, "other").groupBy("node").agg(F.collect_list(F.struct("other", "embedding", "worst")).alias("near"))
+    near = both_ways(graph, number).join(members, "other").groupBy("node").agg(F.collect_list(F.struct("other", "embedding", "worst")).alias("near"))
     updates = near.select("near").mapInArrow(compare, "node long, other long, score float")
     known = graph.select("node", F.explode("links").alias("l")).select("node", "l.other", "l.score")
     return keep_best(known.unionByName(updates))
 
 
+def share_of_new_links(graph: DataFrame, before: DataFrame) -> float:
+    """The part of the links in ``graph`` that ``before`` doesn't have."""
+    old = before.select("node", F.col("links.other").alias("old"))
+    new = F.size(F.array_except("links.other", F.coalesce("old", F.array().cast("array<bigint>"))))
+    counts = graph.join(old, "node", "left").agg(F.sum(new).alias("new"), F.sum(F.size("links")).alias("links")).first()
+    return counts.new / counts.links if counts.links else 0.0
+
+
+def grow_graph(nodes: DataFrame) -> DataFrame:
+    """The best links found for each node, as (node, links); rounds go on until few links change."""
+    graph, number, changed = store(first_links(nodes), "neighbour-graph"), 0, 1.0
+    while changed > FEW_CHANGES:
+        number += 1
+        better = store(descend(graph, nodes, number), "neighbour-graph")
+        changed = share_of_new_links(better, graph)
+        graph = better
+    return graph
+
+
 def search(queries: DataFrame, nodes: DataFrame, graph: DataFrame) -> DataFrame:
-    """Greedy graph search from each query's own place; returns (query, found) with the best BEAM nodes.
+    """Greedy graph search for each query; returns (query, found, score) with the best BEAM nodes.
 
-    ``queries`` are rows of (query, embedding) whose query is a node.  Each step
-    follows the links of the nodes that were new in the beam.
+    ``queries`` are rows of (query, embedding) whose query is a node.  A search
+    starts at the query's own place and at STARTS nodes chosen by hash, as a
+    group of close vectors may have no links to the rest.  Each step follows
+    the links of the nodes that were new in the beam, until none is new.
     """
     links = store(both_ways(graph), "links")
     vectors = nodes.select(F.col("node").alias("other"), F.col("embedding").alias("other_embedding"))
-    beam = queries.select("query", F.col("query").alias("other"), inner_product(F.col("embedding"), F.col("embedding")).alias("score"), F.lit(0).alias("step"))
+    spread = vectors.orderBy(F.xxhash64("other"), "other").limit(STARTS)
+    own = queries.select("query", "embedding", F.col("query").alias("other"), F.col("embedding").alias("other_embedding"))
+    starts = own.unionByName(queries.crossJoin(F.broadcast(spread)).where(F.col("query") != F.col("other")))
+    beam = store(starts.select("query", "other", inner_product(F.col("embedding"), F.col("other_embedding")).alias("score"), F.lit(0).alias("step")), "found-vectors")
     best = Window.partitionBy("query").orderBy(F.desc("score"), "other")
-    for step in range(1, SEARCH_STEPS + 2):
+    step = 0
+    while not beam.where(F.col("step") == step).isEmpty():
+        step += 1
         reached = beam.where(F.col("step") == step - 1).select("query", F.col("other").alias("node")).join(links, "node").select("query", "other").distinct()
         new = reached.join(beam.select("query", "other"), ["query", "other"], "left_anti").join(vectors, "other").join(queries, "query")
         scored = new.select("query", "other", inner_product(F.col("embedding"), F.col("other_embedding")).alias("score"), F.lit(step).alias("step"))
@@ -166,9 +194,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = NEIGHB
     grouped = placed.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.sort_array(F.collect_list("vec_id")).alias("ids"))
     members = store(grouped, "different-vectors")
     nodes = members.select("node", "embedding")
-    graph = store(first_links(nodes), "neighbour-graph")
-    for _ in range(DESCENT_ROUNDS):
-        graph = store(descend(graph, nodes), "neighbour-graph")
+    graph = grow_graph(nodes)
     asked = usable.where(is_query).join(nodes, "embedding").select(F.col("vec_id").alias("query_id"), F.col("node").alias("query"))
     found = search(asked.select("query").distinct().join(nodes.withColumnRenamed("node", "query"), "query"), nodes, graph)
     nearest = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")

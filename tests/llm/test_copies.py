@@ -123,3 +123,14 @@ def test_neighbours_reach_nine_tenths_of_brute_force(spark):
         hits += len({r.vec_id for r in own} & set(best))
     assert hits >= 0.9 * 20 * 20
     assert {r.query_id for r in found} == set(range(0, 400, 20))
+
+
+def test_a_group_without_links_from_outside_still_gets_all_neighbours(spark):
+    rng = np.random.default_rng(6)
+    vectors = np.zeros((218, 9), dtype=np.float32)
+    vectors[:200, :8] = rng.standard_normal((200, 8))
+    vectors[200:, 8] = 5
+    vectors[200:, :8] = rng.standard_normal((18, 8)) / 1000
+    df = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = [r.vec_id for r in nearest_neighbours(df, F.col("vec_id") == 200).orderBy("rank").collect()]
+    assert len(found) == 20 and set(found[:17]) == set(range(201, 218))
