@@ -76,6 +76,33 @@ def matched_windows(documents: DataFrame, windows: DataFrame) -> DataFrame:
     return matched.select("doc_id", "item_id", "n_windows", "item_at", (F.col("doc_at") - F.col("item_at")).alias("shift"), slots.alias("slots"))
 
 
+def windows_without_conflict(windows: Column) -> Column:
+    """Places of one copy's windows whose values fit together, from structs of item_at and slots.
+
+    A value of the item that stands for several values of the document is in
+    conflict.  Only windows where it is replaced go; where the document has the
+    item's own value, nothing was changed.  A name that became several others
+    makes the copy another text of the same form, unless half of the item's
+    windows are left.
+    """
+
+    def in_conflict(pairs: Column) -> Column:
+        ordered = F.array_sort(F.transform(pairs, lambda p: p["item_word"]))
+        return let(ordered, lambda words: F.filter(words, lambda w, i: (i > 0) & (w == F.get(words, i - 1))))
+
+    def places(pairs: Column) -> Column:
+        def fitting(conflicts: Column) -> Column:
+            replaced = lambda s: (s["item_word"] != s["doc_word"]) & F.array_contains(conflicts, s["item_word"])
+            left = F.array_distinct(F.transform(F.filter(windows, lambda w: ~F.exists(w["slots"], replaced)), lambda w: w["item_at"]))
+            own = F.transform(F.filter(pairs, lambda p: p["item_word"] == p["doc_word"]), lambda p: p["item_word"])
+            split = F.exists(pairs, lambda p: (p["pattern"] == NAME) & F.array_contains(conflicts, p["item_word"]) & ~F.array_contains(own, p["item_word"]))
+            return let(left, lambda found: F.when(split & (2 * F.size(found) < F.col("n_windows")), F.array().cast("array<int>")).otherwise(found))
+
+        return let(in_conflict(pairs), fitting)
+
+    return let(F.array_distinct(F.flatten(F.transform(windows, lambda w: w["slots"]))), places)
+
+
 def find_leaks(documents: DataFrame, items: DataFrame) -> DataFrame:
     """Pairs (doc_id, item_id) where the document contains the item, with matched and usable windows.
 
@@ -83,8 +110,8 @@ def find_leaks(documents: DataFrame, items: DataFrame) -> DataFrame:
     units.  Documents are compared with all items by equal windows of eight
     template words; the items are broadcast in blocks of a fixed size.  Within
     one aligned copy, a value of the item must always stand for the same value
-    of the document, else the copy is another text of the same form.  A pair
-    counts with 13 shared words, or half of the windows of a shorter item.
+    of the document; windows where it doesn't are not counted.  A pair counts with
+    13 shared words, or half of the windows of a shorter item.
     Null texts and texts under eight words match nothing; repeated items give
     one row; extra columns are ignored.
     """
@@ -92,12 +119,9 @@ def find_leaks(documents: DataFrame, items: DataFrame) -> DataFrame:
     n_blocks = max(1, -(-windows.count() // BLOCK_ROWS))
     blocks = [windows.where(F.pmod(F.xxhash64("hash", "item_at", "item_id"), F.lit(n_blocks)) == n) for n in range(n_blocks)]
     matched = functools.reduce(DataFrame.unionAll, [matched_windows(documents, block) for block in blocks])
-    item_values = F.array_distinct(F.flatten(F.collect_list("slots.item_word")))
-    value_pairs = F.array_distinct(F.flatten(F.collect_list(F.transform("slots", lambda s: F.struct(s["item_word"], s["doc_word"])))))
-    copies = matched.groupBy("doc_id", "item_id", "n_windows", "shift").agg(
-        F.collect_set("item_at").alias("places"), (F.size(item_values) == F.size(value_pairs)).alias("consistent")
-    )
-    found = copies.where("consistent").groupBy("doc_id", "item_id", "n_windows").agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n_matched"))
+    copies = matched.groupBy("doc_id", "item_id", "n_windows", "shift").agg(F.collect_list(F.struct("item_at", "slots")).alias("windows"))
+    fitting = copies.select("doc_id", "item_id", "n_windows", windows_without_conflict(F.col("windows")).alias("places"))
+    found = fitting.groupBy("doc_id", "item_id", "n_windows").agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n_matched"))
     return found.where(F.col("n_matched") >= F.least(F.lit(ENOUGH_WINDOWS), F.ceil(F.col("n_windows") / 2)))
 
 

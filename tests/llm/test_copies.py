@@ -107,6 +107,15 @@ def test_leaks_with_other_names_numbers_and_units(spark):
     assert find_leaks(df, items.limit(0)).count() == 0
 
 
+def test_leaks_with_one_changed_occurrence(spark):
+    # Made up for the test.
+    named = "Every morning Anna takes the early train to the harbour and sells fresh bread there until noon when Anna goes home"
+    counted = "A farmer puts 5 apples and 5 pears into a large wooden box and then carries it slowly up the hill to the old market"
+    df = spark.createDataFrame([(1, named.replace("when Anna", "when Clara")), (2, counted.replace("5 apples", "6 apples").replace("5 pears", "7 pears"))], "doc_id long, text string")
+    items = spark.createDataFrame([(1, named), (2, counted)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(df, items).collect()} == {(1, 1), (2, 2)}
+
+
 def test_neighbours_reach_nine_tenths_of_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = rng.standard_normal((400, 8)).astype(np.float32)
