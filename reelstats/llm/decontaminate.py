@@ -42,12 +42,12 @@ def template(words: Column) -> Column:
     )
 
 
-def window_hashes(words: Column) -> Column:
-    """A hash of each run of WINDOW_WORDS words, in order."""
+def window_hashes(words: Column, width: int = WINDOW_WORDS) -> Column:
+    """A hash of each run of ``width`` words, in order."""
 
     def hashes(words: Column) -> Column:
-        starts = F.when(F.size(words) >= WINDOW_WORDS, F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1)).otherwise(F.array().cast("array<int>"))
-        return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, WINDOW_WORDS)))
+        starts = F.when(F.size(words) >= width, F.sequence(F.lit(1), F.size(words) - width + 1)).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, width)))
 
     return let(words, hashes)
 
@@ -76,6 +76,29 @@ def matched_windows(documents: DataFrame, windows: DataFrame) -> DataFrame:
     return matched.select("doc_id", "item_id", "n_windows", "item_at", (F.col("doc_at") - F.col("item_at")).alias("shift"), slots.alias("slots"))
 
 
+def find_exact_copies(documents: DataFrame, items: DataFrame, windows: DataFrame) -> DataFrame | None:
+    """Documents that hold all words of an item without a usable window, or None if there is no such item.
+
+    An item is looked up by its first words, WINDOW_WORDS at most, and then compared whole.
+    """
+    worded = items.select("item_id", split_words(F.col("text")).alias("item_words")).where(F.size("item_words") > 0).distinct()
+    whole = worded.join(windows.select("item_id").distinct(), "item_id", "left_anti").withColumn("width", F.least(F.size("item_words"), F.lit(WINDOW_WORDS)))
+    counts = whole.groupBy("width").count().collect()
+    found = []
+    for width, count in sorted(counts):
+        filed = whole.where(F.col("width") == width).withColumn("hash", F.xxhash64(F.slice("item_words", 1, width)))
+        texts = documents.select("doc_id", split_words(F.col("text")).alias("words"))
+        placed = texts.select("doc_id", "words", F.posexplode(window_hashes(F.col("words"), width)).alias("doc_at", "hash"))
+        n_blocks = -(-count // BLOCK_ROWS)
+        for n in range(n_blocks):
+            block = filed.where(F.pmod(F.xxhash64("item_id", "item_words"), F.lit(n_blocks)) == n)
+            same = F.slice("words", F.col("doc_at") + 1, F.size("item_words")) == F.col("item_words")
+            found.append(placed.join(F.broadcast(block), "hash").where(same).select("doc_id", "item_id"))
+    if not found:
+        return None
+    return functools.reduce(DataFrame.unionAll, found).distinct().select("doc_id", "item_id", F.lit(1).cast("long").alias("n_windows"), F.lit(1).alias("n_matched"))
+
+
 def windows_without_conflict(windows: Column) -> Column:
     """Places of one copy's windows whose values fit together, from structs of item_at and slots.
 
@@ -112,8 +135,10 @@ def find_leaks(documents: DataFrame, items: DataFrame) -> DataFrame:
     one aligned copy, a value of the item must always stand for the same value
     of the document; windows where it doesn't are not counted.  A pair counts with
     13 shared words, or half of the windows of a shorter item.
-    Null texts and texts under eight words match nothing; repeated items give
-    one row; extra columns are ignored.
+    An item without a usable window, such as one under eight words, is one
+    window of all its words, which the document must hold unchanged.  Texts
+    without words match nothing; repeated items give one row; extra columns are
+    ignored.
     """
     windows = item_windows(items)
     n_blocks = max(1, -(-windows.count() // BLOCK_ROWS))
@@ -122,7 +147,9 @@ def find_leaks(documents: DataFrame, items: DataFrame) -> DataFrame:
     copies = matched.groupBy("doc_id", "item_id", "n_windows", "shift").agg(F.collect_list(F.struct("item_at", "slots")).alias("windows"))
     fitting = copies.select("doc_id", "item_id", "n_windows", windows_without_conflict(F.col("windows")).alias("places"))
     found = fitting.groupBy("doc_id", "item_id", "n_windows").agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n_matched"))
-    return found.where(F.col("n_matched") >= F.least(F.lit(ENOUGH_WINDOWS), F.ceil(F.col("n_windows") / 2)))
+    leaks = found.where(F.col("n_matched") >= F.least(F.lit(ENOUGH_WINDOWS), F.ceil(F.col("n_windows") / 2)))
+    exact = find_exact_copies(documents, items, windows)
+    return leaks if exact is None else leaks.unionByName(exact)
 
 
 def run_find_leaks(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -143,3 +143,12 @@ def test_a_group_without_links_from_outside_still_gets_all_neighbours(spark):
     df = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
     found = [r.vec_id for r in nearest_neighbours(df, F.col("vec_id") == 200).orderBy("rank").collect()]
     assert len(found) == 20 and set(found[:17]) == set(range(201, 218))
+
+
+def test_exact_copies_of_items_without_a_usable_window(spark):
+    # Made up for the test.
+    items = [(1, "What is the capital of France?"), (2, "12 + 30 = ?"), (3, "WHICH OF THESE PLANETS HAS THE MOST KNOWN MOONS TODAY"), (4, "?!")]
+    texts = [f"Quiz: {text} Answer below." for _, text in items] + ["What is the capital of Spain?", "WHICH OF THESE PLANETS HAS THE MOST KNOWN RINGS TODAY", None]
+    df = spark.createDataFrame(list(enumerate(texts, 1)), "doc_id long, text string")
+    found = find_leaks(df, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.n_windows, r.n_matched) for r in found) == [(1, 1, 1, 1), (2, 2, 1, 1), (3, 3, 1, 1)]
