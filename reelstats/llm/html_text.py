@@ -31,11 +31,14 @@ INLINE = {
     "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
+# Elements that may stand in the head; any other one ends it, as its end tag may be left out.
+IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 # Elements that the next one of their kind ends.
 REPEATING = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 
 TAG = re.compile(r"""<!--|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]++|"[^"]*+"|'[^']*+')*+)>""")
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s"'>]+))?""")
 NAME_PARTS = re.compile(r"[A-Za-z][a-z]+|[A-Z]+")
 
 
@@ -57,6 +60,11 @@ def _element_features(tag: str, attributes: str) -> tuple[str, ...]:
     return (f"in {tag}", *sorted(f"named {w}" for w in words))
 
 
+def _is_hidden(attributes: str) -> bool:
+    """Whether one of the attributes is named hidden; the word may also stand in values."""
+    return "hidden" in attributes.lower() and any(name.lower() == "hidden" for name in ATTRIBUTE.findall(attributes))
+
+
 def _shape(text: str, linked: int, tag: str) -> tuple[str, ...]:
     ending = "sentence" if text[-1:] in ".!?…:\"'”»)" else "open"
     return (f"tag {tag}", f"size {min(len(text).bit_length(), 10)}", f"linked {round(4 * min(linked / len(text), 1))}", f"ends {ending}")
@@ -85,6 +93,8 @@ def read_blocks(page: str) -> list[Block]:
 
     def add(text: str) -> None:
         nonlocal linked
+        if stack[-1].tag == "head" and text.strip():
+            stack.pop()
         if text and not stack[-1].hidden:
             parts.append(text)
             if any(o.tag == "a" for o in stack):
@@ -112,6 +122,8 @@ def read_blocks(page: str) -> list[Block]:
                 at = len(page) if stop < 0 else stop + 3
             continue
         tag = tag.lower()
+        if stack[-1].tag == "head" and not ending and tag not in IN_HEAD:
+            stack.pop()
         if tag not in INLINE and tag != "br":
             flush()
         if tag == "br":
@@ -129,7 +141,7 @@ def read_blocks(page: str) -> list[Block]:
                 continue
             above = stack[-1]
             new = tuple(f for f in _element_features(tag, attributes) if f not in above.features) if tag not in INLINE else ()
-            stack.append(_Open(tag, above.features + new, above.hidden or tag in HIDDEN or re.search(r"\shidden\b(?!-)", attributes) is not None))
+            stack.append(_Open(tag, above.features + new, above.hidden or tag in HIDDEN or _is_hidden(attributes)))
     flush()
     return blocks
 

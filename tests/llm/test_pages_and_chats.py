@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from reelstats.llm.chat_format import digest_conversations, format_conversations
-from reelstats.llm.html_text import default_tagger, extract_text, labelled_blocks
+from reelstats.llm.html_text import default_tagger, extract_text, labelled_blocks, read_blocks
 from reelstats.llm.labelled_pages import labelled_pages
 from reelstats.llm.warc import archive_pages, merge_runs
 
@@ -66,3 +66,16 @@ def test_page_text(spark):
     rows = extract_text(df).collect()
     assert rows[0].text == "A & B\nOne two three.\nFour five." and rows[0].n_chars == len(rows[0].text)
     assert [r.text for r in rows[1:3]] == ["", ""]
+
+
+def test_text_after_an_open_head_and_beside_the_word_hidden():
+    article = "<p>The valley lies behind two hills.<p>Few people have ever seen it."
+    expected = ["The valley lies behind two hills.", "Few people have ever seen it."]
+    texts = lambda page: [b.text for b in read_blocks(page)]
+    assert texts(f"<html><head><title>T</title><meta charset=utf-8><body>{article}</body></html>") == expected
+    assert texts(f"<head><title>T</title><article>{article}</article>") == expected
+    assert texts("<head><title>T</title>Plain text<p>and more") == ["Plain text", "and more"]
+    for attributes in ('title="The hidden valley"', 'class="post hidden md:block"', "class= hidden", "data-hidden"):
+        assert texts(f"<article {attributes}>{article}</article>") == expected
+    for attributes in ("hidden", 'class="a"hidden', "id=a HIDDEN", 'hidden="until-found"'):
+        assert texts(f"<article {attributes}>{article}</article>") == []
