@@ -187,6 +187,6 @@ def run_identify_languages(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def keep_identified(documents: DataFrame) -> DataFrame:
-    """The documents whose language can be told; those without any letter go."""
+    """The documents with a letter, whose language can be told; they also stay if no language could be learned."""
     samples = language_samples(documents)
-    return predict_language(documents, samples).where(F.col("lang_pred") != UNDETERMINED).select(*documents.columns)
+    return predict_language(documents, samples).where((F.col("lang_pred") != UNDETERMINED) | F.col("text").rlike(r"\p{L}")).select(*documents.columns)

@@ -6,7 +6,7 @@ import pytest
 import sentencepiece
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
-from reelstats.llm.language_id import UNDETERMINED, language_samples, predict_language
+from reelstats.llm.language_id import UNDETERMINED, keep_identified, language_samples, predict_language
 from reelstats.llm.pieces import read_model
 from reelstats.llm.sentencepiece_codec import Codec, default_model_path, encode_texts
 from reelstats.llm.token_counts import count_pieces, count_tokens
@@ -58,3 +58,8 @@ def test_languages_of_held_out_text(spark):
     assert all(0 <= r.score <= 1 for r in found)
     nothing = predict_language(labelled, language_samples(labelled.limit(0))).collect()
     assert {r.lang_pred for r in nothing} == {UNDETERMINED}
+
+
+def test_documents_stay_when_no_language_is_labelled(spark):
+    df = spark.createDataFrame([(1, "some words", None), (2, "12 $%&", None), (3, None, None), (4, "日本", None)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in keep_identified(df).collect()} == {1, 4}
