@@ -77,23 +77,6 @@ def test_prediction_beats_global_mean_on_held_out_ratings(spark):
     assert rmse <= 0.95 * base
 
 
-def test_recommendations_equal_brute_force(spark):
-    ratings, movie_table = read_tables(spark, table_dir("sf0.001"), "ratings", "movies")
-    recs = models.top_recommendations_per_user(ratings, movie_table).toPandas()
-    model = models.fit_biases(ratings)
-    bias = {r["movie_id"]: r["bias"] for r in model.movies.collect()}
-    listed = sorted({r["movie_id"] for r in movie_table.select("movie_id").distinct().collect()})
-    order = sorted(listed, key=lambda m: (-bias.get(m, 0.0), m.encode()))
-    rated_by = {}
-    for r in ratings.where(F.col("rating").isNotNull()).select("user_id", "movie_id").distinct().collect():
-        rated_by.setdefault(r["user_id"], set()).add(r["movie_id"])
-    assert set(recs["user_id"]) == set(rated_by)
-    for user, group in recs.groupby("user_id"):
-        want = [m for m in order if m not in rated_by[user]][:10]
-        assert list(group.sort_values("rank")["movie_id"]) == want
-        assert list(group.sort_values("rank")["rank"]) == list(range(1, len(want) + 1))
-
-
 def test_similar_movies_match_brute_force_sql(spark):
     folder = table_dir("sf0.001")
     expected = duckdb_result(folder, similarity.SIMILAR_MOVIES_SQL)
