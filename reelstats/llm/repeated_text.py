@@ -26,6 +26,9 @@ WAITING = 200_000
 CROWDED_BYTES = 1_000_000
 # Ends each text in a sorted chunk; this byte never occurs in UTF-8.
 END = 255
+# An odd number and its inverse modulo 2**64, for digests that don't depend on where a stretch starts.
+STEP = 0xD6E8FEB86659FD93
+BACK_STEP = pow(STEP, -1, 2**64)
 
 
 def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -37,11 +40,12 @@ def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - done)], values[width - done :]) if done < width else values
 
 
-def find_stretches(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def find_stretches(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of neighbouring strings of REPEAT_BYTES that are filed under the same key.
 
-    Returns key, text number, first start and number of strings.  The key is
-    taken from the string alone, so equal strings have equal keys wherever they are.
+    Returns key, digest of the run's bytes, text number, first start and number
+    of strings.  The key is taken from the string alone, so equal strings have
+    equal keys wherever they are.
     """
     data = np.frombuffer(b"".join([*texts, bytes(REPEAT_BYTES)]), dtype=np.uint8).astype(np.uint64)
     for shift in (1, 2, 4):
@@ -55,11 +59,18 @@ def find_stretches(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     within = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
     keys = keys[starts[owner] + within]
     first = np.flatnonzero((within == 0) | (keys != np.roll(keys, 1)))
-    return keys[first].view(np.int64), owner[first], within[first], np.diff(first, append=len(keys))
+    count = np.diff(first, append=len(keys))
+    # The digest of a run is a difference of running sums, moved back to place 0.
+    with np.errstate(over="ignore"):
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(grams * np.cumprod(np.full(len(grams), STEP, np.uint64)))])
+        begin = starts[owner[first]] + within[first]
+        moved_back = np.cumprod(np.full(len(grams), BACK_STEP, np.uint64))[begin]
+        digest = mix((sums[begin + count + REPEAT_BYTES - GRAM_BYTES] - sums[begin]) * moved_back)
+    return keys[first].view(np.int64), digest.view(np.int64), owner[first], within[first], count
 
 
 def all_stretches(documents: DataFrame) -> DataFrame:
-    """(key, doc_id, place) of every document's stretches; place holds the start and, in its lower half, the number of strings."""
+    """(key, digest, doc_id, place) of every document's stretches; place holds the start and, in its lower half, the number of strings."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -70,37 +81,52 @@ def all_stretches(documents: DataFrame) -> DataFrame:
                 while stop < len(texts) and (stop == start or size + len(texts[stop]) <= CHUNK_BYTES):
                     size += len(texts[stop])
                     stop += 1
-                keys, owner, first, count = find_stretches(texts[start:stop])
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(ids[start:stop][owner]), pa.array((first << 32) + count)], names=["key", "doc_id", "place"])
+                keys, digests, owner, first, count = find_stretches(texts[start:stop])
+                columns = [keys, digests, ids[start:stop][owner], (first << 32) + count]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "digest", "doc_id", "place"])
                 start = stop
 
-    return documents.select("doc_id", "text").mapInArrow(run, "key long, doc_id long, place long")
+    return documents.select("doc_id", "text").mapInArrow(run, "key long, digest long, doc_id long, place long")
 
 
-def in_several_documents(stretches: DataFrame) -> DataFrame:
-    """The stretches whose key occurs in more than one document.
+def sort_out_stretches(stretches: DataFrame) -> DataFrame:
+    """(key, doc_id, place, is_repeat): stretches that a smaller document holds as a whole, and those whose bytes have to be compared.
 
-    Reads them in order of key and document and holds back only rows of a key
-    that so far has a single document.
+    Of equal stretches, which have equal digests, only the first document's is
+    left to compare, and only if another document has a different stretch of
+    the same key.  Rows come in order of key, digest and document; those of a
+    key that so far has a single document are held back.
     """
+    names = ["key", "doc_id", "place", "is_repeat"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [np.empty(0, np.int64)] * 3
         shared = None
+        last_key, last_digest, last_owner = None, None, 0
         for batch in batches:
-            key, doc, place = (np.concatenate([h, c.to_numpy()]) for h, c in zip(held, batch.columns))
+            key, digest, doc, place = (c.to_numpy() for c in batch.columns)
+            if not len(key):
+                continue
+            new = np.concatenate([[key[0] != last_key or digest[0] != last_digest], (key[1:] != key[:-1]) | (digest[1:] != digest[:-1])])
+            begin = np.maximum.accumulate(np.where(new, np.arange(len(key)), -1))
+            owner = np.where(begin < 0, last_owner, doc[begin])
+            last_key, last_digest, last_owner = key[-1], digest[-1], owner[-1]
+            repeat = doc > owner
+            yield pa.RecordBatch.from_arrays([*(pa.array(c[repeat]) for c in (key, doc, place)), pa.array(np.ones(repeat.sum(), bool))], names=names)
+
+            key, doc, place = (np.concatenate([h, c[~repeat]]) for h, c in zip(held, (key, doc, place)))
             if not len(key):
                 continue
             first = np.flatnonzero(np.diff(key, prepend=~key[0]))
-            last = np.append(first[1:], len(key)) - 1
-            several = (doc[first] != doc[last]) | (key[first] == shared if shared is not None else False)
+            several = np.minimum.reduceat(doc, first) != np.maximum.reduceat(doc, first)
+            several |= (key[first] == shared) if shared is not None else False
             shared = key[-1] if several[-1] else None
-            keep = np.repeat(several, last - first + 1)
+            keep = np.repeat(several, np.diff(first, append=len(key)))
             rest = len(key) if several[-1] else first[-1]
             held = [c[rest:] for c in (key, doc, place)]
-            yield pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in (key, doc, place)], names=["key", "doc_id", "place"])
+            yield pa.RecordBatch.from_arrays([*(pa.array(c[keep]) for c in (key, doc, place)), pa.array(np.zeros(keep.sum(), bool))], names=names)
 
-    return stretches.repartition("key").sortWithinPartitions("key", "doc_id").mapInArrow(run, "key long, doc_id long, place long")
+    return stretches.repartition("key").sortWithinPartitions("key", "digest", "doc_id").mapInArrow(run, "key long, doc_id long, place long, is_repeat boolean")
 
 
 def least_owner(texts: list[bytes], owners: np.ndarray, length: int = REPEAT_BYTES) -> list[np.ndarray]:
@@ -288,7 +314,10 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
             columns = [pa.array([m[i] for m in made], pa.binary() if i == 3 else pa.int64()) for i in range(4)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-2], *columns], names=[*batch.schema.names[:-2], *names])
 
-    shared = store(in_several_documents(all_stretches(documents.where(F.col("doc_id").isNotNull()))), "shared-stretches")
+    sorted_out = store(sort_out_stretches(all_stretches(documents.where(F.col("doc_id").isNotNull()))), "shared-stretches")
+    start, strings = F.shiftright("place", 32), F.col("place").bitwiseAND(0xFFFFFFFF)
+    whole = sorted_out.where("is_repeat").select("doc_id", start.alias("first"), (start + strings + REPEAT_BYTES - 1).alias("last"))
+    shared = sorted_out.where("NOT is_repeat").drop("is_repeat")
     identified = documents.where(F.col("doc_id").isNotNull())
     others = without(identified.withColumn("_source_text", F.col("text")), ["text", *names])
     # Both joins read the same columns in the same order, so the texts are shuffled once.
@@ -296,7 +325,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     found = repeated_ranges(cut_stretches(others, shared.join(crowded, "key", "left_anti")))
     if not crowded.isEmpty():
         found = found.unionByName(crowded_ranges(cut_stretches(others, shared.join(crowded, "key", "left_semi"))))
-    ranges = found.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("_ranges"))
+    ranges = found.unionByName(whole).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("_ranges"))
     added = [StructField(n, BinaryType() if n == "kept" else LongType()) for n in names]
     return others.join(ranges, "doc_id", "left").select(*others.columns, "_ranges").mapInArrow(run, StructType([*others.schema.fields[:-1], *added]))
 
