@@ -208,7 +208,8 @@ def cut_stretches(documents: DataFrame, shared: DataFrame) -> DataFrame:
                 yield cut(ids, texts, places)
 
     places = shared.groupBy("doc_id").agg(F.collect_list(F.struct("key", "place")).alias("places"))
-    return documents.join(places, "doc_id").select("doc_id", "_source_text", "places").mapInArrow(run, "key long, doc_id long, start long, bytes binary")
+    # Texts meet their places the same way at every size, so small runs tell what large ones need.
+    return documents.join(places.hint("merge"), "doc_id").select("doc_id", "_source_text", "places").mapInArrow(run, "key long, doc_id long, start long, bytes binary")
 
 
 def repeated_ranges(stretches: DataFrame) -> DataFrame:
@@ -327,7 +328,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
         found = found.unionByName(crowded_ranges(cut_stretches(others, shared.join(crowded, "key", "left_semi"))))
     ranges = found.unionByName(whole).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("_ranges"))
     added = [StructField(n, BinaryType() if n == "kept" else LongType()) for n in names]
-    return others.join(ranges, "doc_id", "left").select(*others.columns, "_ranges").mapInArrow(run, StructType([*others.schema.fields[:-1], *added]))
+    return others.join(ranges.hint("merge"), "doc_id", "left").select(*others.columns, "_ranges").mapInArrow(run, StructType([*others.schema.fields[:-1], *added]))
 
 
 def run_remove_repeats(spark: SparkSession, table_dir: str) -> DataFrame:
