@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -14,28 +15,29 @@ from reelstats.llm.batches import add_text_columns
 from reelstats.sources import read_tables
 
 UNDETERMINED = "und"
-# What is learned from: at most this many labelled documents per language, this many characters of each.
-SAMPLE_DOCUMENTS = 200
-SAMPLE_CHARS = 400
+# What is learned from: this many labelled documents per language, those of at most this many characters first.
+SAMPLE_DOCUMENTS = 60
+SAMPLE_LENGTH = 2000
 # Texts are parsed in windows of this many symbols, and this many characters at a time.
 WINDOW = 256
-CHUNK_CHARS = 2_000_000
+CHUNK_CHARS = 500_000
 
 GAP, OTHER, PAD = 0, 1, 2
 Samples = tuple[tuple[str, str], ...]
 
 
-def language_samples(labelled: DataFrame) -> Samples:
-    """A bounded sample of text per language from rows of (doc_id, text, lang).
+def language_samples(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> Samples:
+    """Whole texts of up to ``sample_documents`` documents per language, from rows of (doc_id, text, lang).
 
-    Takes the documents with the smallest hashed ids, so it is the same in
-    every run.  Rows without a text or language teach nothing.
+    Short documents come first, then those with the smallest hashed ids, so the
+    sample is the same in every run.  Rows without a text or language teach nothing.
     """
     usable = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = usable.select("doc_id", "lang").withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE_DOCUMENTS)
+    order = Window.partitionBy("lang").orderBy(F.col("is_long"), F.xxhash64("doc_id"), "doc_id")
+    listed = usable.select("doc_id", "lang", (F.length("text") > SAMPLE_LENGTH).alias("is_long"))
+    chosen = listed.withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample_documents)
     ids = [r.doc_id for r in chosen.select("doc_id").collect()]
-    rows = usable.where(F.col("doc_id").isin(ids)).select("doc_id", "lang", F.substring("text", 1, SAMPLE_CHARS).alias("text")).collect()
+    rows = usable.where(F.col("doc_id").isin(ids)).select("doc_id", "lang", "text").collect()
     texts: dict[str, list[str]] = {}
     for row in sorted(rows, key=lambda r: (r.lang, r.doc_id, r.text)):
         texts.setdefault(row.lang, []).append(row.text)
@@ -73,7 +75,11 @@ def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
 
 
 class CrossParser:
-    """Counts the phrases a text needs when each is the longest match in a language's sample."""
+    """Counts the phrases a text needs when each is the longest match in a language's sample.
+
+    Matches get longer with the logarithm of the sample's size, so counts are
+    multiplied by it; else languages with larger samples would win.
+    """
 
     def __init__(self, samples: Samples):
         self.languages = [lang for lang, _ in samples]
@@ -83,6 +89,7 @@ class CrossParser:
         self.symbol = np.array([numbers.get(c, OTHER) for c in lowered], dtype=np.uint16)
         self.width = PAD + 1 + len(letters)
         self.tables = [self._table(text) for _, text in samples]
+        self.weights = [math.log(len(text) + 2) for _, text in samples]
 
     def read(self, text: str) -> np.ndarray:
         """Symbols of ``text``: letters in lower case, and one gap for each run of anything else."""
@@ -93,7 +100,7 @@ class CrossParser:
         """For each state and symbol, twice the next state's offset, plus 1 if a phrase ends before the symbol."""
         symbols = self.read(text)
         moves = suffix_automaton(symbols[(symbols != GAP) | (np.roll(symbols, 1) != GAP)].tolist())
-        table = np.empty((len(moves), self.width), dtype=np.int64)
+        table = np.empty((len(moves), self.width), dtype=np.int32)
         restart = np.zeros(self.width, dtype=np.int64)
         for symbol, target in moves[0].items():
             restart[symbol] = target
@@ -102,10 +109,10 @@ class CrossParser:
             for symbol, target in targets.items():
                 table[state, symbol] = target * self.width * 2
         table[:, PAD] = np.arange(len(moves)) * self.width * 2
-        return table.ravel().astype(np.int32)
+        return table.ravel()
 
     def phrases(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Phrases per text and language, and the letters of each text."""
+        """Normalised phrases per text and language, and the letters of each text."""
         sizes = np.array([len(t) for t in texts])
         symbols = self.read("".join(texts))
         owner = np.repeat(np.arange(len(texts)), sizes)
@@ -131,7 +138,7 @@ class CrossParser:
                 move = table[state + column]
                 ended += move & 1
                 state = move >> 1
-            counts[:, number] = np.bincount(lane_owner, weights=ended, minlength=len(texts))
+            counts[:, number] = self.weights[number] * np.bincount(lane_owner, weights=ended, minlength=len(texts))
         return counts, letters
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
@@ -160,7 +167,7 @@ def cross_parser(samples: Samples) -> CrossParser:
 def predict_language(df: DataFrame, samples: Samples, text: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``score`` to every row, from the whole text alone.
 
-    The language whose sample needs the fewest phrases wins; a tie goes to the
+    The language that needs the fewest normalised phrases wins; a tie goes to the
     first language name.  ``score`` is the share of phrases that the winner
     saves over the runner-up.  A null text, a text without a letter, and every
     text when no language was learned give ``und`` and 0.  Existing columns of
@@ -187,6 +194,12 @@ def run_identify_languages(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def keep_identified(documents: DataFrame) -> DataFrame:
-    """The documents with a letter, whose language can be told; they also stay if no language could be learned."""
-    samples = language_samples(documents)
-    return predict_language(documents, samples).where((F.col("lang_pred") != UNDETERMINED) | F.col("text").rlike(r"\p{L}")).select(*documents.columns)
+    """The documents with a letter, with their language: as labelled in ``lang``, else as predicted.
+
+    What the labelled documents teach decides about the others.  If there are
+    none, no language is told, and all documents with a letter stay.
+    """
+    predicted = predict_language(documents, language_samples(documents))
+    kept = predicted.where((F.col("lang_pred") != UNDETERMINED) | F.col("text").rlike(r"\p{L}"))
+    told = F.coalesce("lang", F.when(F.col("lang_pred") != UNDETERMINED, F.col("lang_pred")))
+    return kept.withColumn("lang", told).select(*documents.columns)

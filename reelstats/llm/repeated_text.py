@@ -17,7 +17,7 @@ from reelstats.sources import read_tables
 
 REPEAT_BYTES = 50
 # A stretch is filed under the smallest hash of its strings of this many bytes.
-GRAM_BYTES = 16
+GRAM_BYTES = 24
 CHUNK_BYTES = 100_000
 # Different stretches and their occurrences that are sorted together.
 SORTED_BYTES = 500_000
@@ -50,7 +50,9 @@ def find_stretches(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     data = np.frombuffer(b"".join([*texts, bytes(REPEAT_BYTES)]), dtype=np.uint8).astype(np.uint64)
     for shift in (1, 2, 4):
         data = data[:-shift] | data[shift:] << np.uint64(8 * shift)
-    grams = mix(data[:-8] * np.uint64(0x9E3779B97F4A7C15) + data[8:])
+    grams = data[: len(data) - GRAM_BYTES + 8]
+    for word in range(8, GRAM_BYTES, 8):
+        grams = mix(grams * np.uint64(0x9E3779B97F4A7C15) + data[word : word + len(grams)])
     keys = _window_minima(grams, REPEAT_BYTES - GRAM_BYTES + 1)
     sizes = np.array([len(t) for t in texts])
     starts = np.cumsum(sizes) - sizes
@@ -321,11 +323,11 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     shared = sorted_out.where("NOT is_repeat").drop("is_repeat")
     identified = documents.where(F.col("doc_id").isNotNull())
     others = without(identified.withColumn("_source_text", F.col("text")), ["text", *names])
-    # Both joins read the same columns in the same order, so the texts are shuffled once.
+    cut = store(cut_stretches(others, shared), "stretch-bytes")
     crowded = store(crowded_keys(shared), "crowded-keys")
-    found = repeated_ranges(cut_stretches(others, shared.join(crowded, "key", "left_anti")))
+    found = repeated_ranges(cut.join(crowded, "key", "left_anti"))
     if not crowded.isEmpty():
-        found = found.unionByName(crowded_ranges(cut_stretches(others, shared.join(crowded, "key", "left_semi"))))
+        found = found.unionByName(crowded_ranges(cut.join(crowded, "key", "left_semi")))
     ranges = found.unionByName(whole).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("_ranges"))
     added = [StructField(n, BinaryType() if n == "kept" else LongType()) for n in names]
     return others.join(ranges.hint("merge"), "doc_id", "left").select(*others.columns, "_ranges").mapInArrow(run, StructType([*others.schema.fields[:-1], *added]))
