@@ -12,14 +12,15 @@ def write_report(report: DataFrame, path: str, mode: str = "overwrite", single_f
     Lines are ordered by section, then label.  The default save mode replaces
     earlier output at ``path``; Spark's commit protocol publishes files only
     when the job succeeds, so a stopped run leaves no report lines behind (only
-    a hidden ``_temporary`` folder that the next run replaces).  With
+    a hidden ``_temporary`` folder that the next run replaces).  A NULL label is
+    written as an empty one, so every line has its tab.  With
     ``single_file`` the already aggregated report is merged into one ordered
     file.
     """
     ordered = report.orderBy("section", "label")
     if single_file:
         ordered = report.repartition(1).sortWithinPartitions("section", "label")
-    ordered.select(F.concat_ws("\t", "label", "text").alias("value")).write.mode(mode).text(path)
+    ordered.select(F.concat_ws("\t", F.coalesce("label", F.lit("")), "text").alias("value")).write.mode(mode).text(path)
 
 
 def read_report(spark: SparkSession, path: str, row_pattern: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from reelstats.plans import jobs
 from reelstats.plans.movies import movie_rating_summary
 from reelstats.plans.render import render_movie_report
-from reelstats.sources import read_delimited, read_movies, read_ratings, read_users, write_report
+from reelstats.sources import read_delimited, read_movies, read_ratings, read_report, read_users, write_report
 
 # Made-up input for the test: a few movies, users and two rating shards that
 # exercise ties, band edges, unknown ids, short lines and repeated rows.
@@ -188,3 +188,9 @@ def test_single_file_report_is_one_ordered_file(spark, input_dir, scratch_dir):
     parts = [f for f in os.listdir(out) if f.startswith("part-")]
     assert len(parts) == 1
     assert report_lines(out) == MOVIE_REPORT
+
+
+def test_lines_without_a_label_keep_their_tab(spark, scratch_dir):
+    rows = [(0, None, "Male: 1.00"), (0, "A", "Male: 2.00")]
+    write_report(spark.createDataFrame(rows, "section int, label string, text string"), scratch_dir + "/report")
+    assert {tuple(r) for r in read_report(spark, scratch_dir + "/report").collect()} == {(0, "", "Male: 1.00"), (0, "A", "Male: 2.00")}
