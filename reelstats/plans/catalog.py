@@ -2,14 +2,11 @@
 
 Scale notes that apply to every query built from these helpers:
 
-* Ratings are always aggregated before they meet a dimension table.  Per-movie
-  sums meet the movie table (one row per movie on both sides); per
-  (user, movie) sums meet the user table, so even a user who wrote a third of
-  all rows brings at most one row per movie to that join.
+* Ratings are aggregated before they meet the movie table, so that join has one
+  row per movie on both sides.  They join the user table row by row, salted by
+  movie, so a very active user is spread over tasks.
 * Dimension tables are reduced to one row per id first, so joins never
-  multiply ratings.  The user table is broadcast only after a bounded row
-  count shows it fits the session's broadcast threshold; otherwise Spark
-  decides from its measured sizes and sort-merges large sides.
+  multiply ratings.  Spark broadcasts them only where it measures them as small.
 * Genre lists are unnested on the movie table, never per rating.
 """
 
