@@ -35,10 +35,31 @@ def text_part(text: Column) -> Column:
     return F.array(F.struct(F.lit("text").alias("type"), text.alias("text"), nothing.cast("string").alias("uri"), nothing.cast("double").alias("size")))
 
 
-def visit_part(part: Column) -> Column:
-    """A text part as escaped text, an attachment as a placeholder of its type."""
-    text = F.coalesce(part["type"], F.lit("text")) == "text"
-    return F.when(text, escaped(F.coalesce(part["text"], F.lit("")))).otherwise(F.concat(F.lit("<|"), F.regexp_replace(part["type"], r"[^\w]", "_"), F.lit("|>")))
+def is_text(part: Column) -> Column:
+    return F.coalesce(part["type"], F.lit("text")) == "text"
+
+
+def placeholder(part: Column) -> Column:
+    """``<|type|>``; a type that is named like a control string is written with a hyphen."""
+    name = F.regexp_replace(F.regexp_replace(part["type"], r"[^\w]", "_"), "^im_", "im-")
+    return F.concat(F.lit("<|"), name, F.lit("|>"))
+
+
+def flatten_parts(parts: Column) -> Column:
+    """All parts as one string: escaped text, and a placeholder for each attachment.
+
+    Texts that follow one another are joined before they are escaped, as a
+    control string may begin in one part and end in the next.
+    """
+
+    def visit(seen: Column, part: Column) -> Column:
+        text = is_text(part)
+        return F.struct(
+            F.when(text, seen["done"]).otherwise(F.concat(seen["done"], escaped(seen["open"]), placeholder(part))).alias("done"),
+            F.when(text, F.concat(seen["open"], F.coalesce(part["text"], F.lit("")))).otherwise("").alias("open"),
+        )
+
+    return F.aggregate(parts, F.struct(F.lit("").alias("done"), F.lit("").alias("open")), visit, lambda seen: F.concat(seen["done"], escaped(seen["open"])))
 
 
 def attachment(part: Column) -> Column:
@@ -62,8 +83,8 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     conversations.  A conversation is one row, so it has to fit in one.
     """
     parts = F.coalesce(F.col("parts"), F.array().cast(PARTS_TYPE))
-    content = F.array_join(F.transform(parts, visit_part), "")
-    references = F.transform(F.filter(parts, lambda p: F.coalesce(p["type"], F.lit("text")) != "text"), attachment)
+    content = flatten_parts(parts)
+    references = F.transform(F.filter(parts, lambda p: ~is_text(p)), attachment)
     rendered = turns.select(
         "conv_id", "turn", F.coalesce(F.col("role"), F.lit("")).alias("role"), content.alias("content"), references.alias("attachments"),
     ).withColumn("head", F.concat(F.lit(START), escaped(F.col("role")), F.lit(MIDDLE)))
