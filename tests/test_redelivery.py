@@ -24,7 +24,7 @@ def test_redelivered_ratings_land_once(spark, scratch_dir):
 
 
 def test_a_repeated_batch_changes_nothing(spark):
-    schema = "user_id string, movie_id string, rating double, rated_at timestamp, ingested_at timestamp, ingested_day date"
+    schema = "user_id string, movie_id string, rating double, rated_at timestamp, ingested_at timestamp, ingested_month date"
     batch = spark.createDataFrame([("a", "1", None, None, None, None)] * 2 + [("a", "1", 3.0, None, None, None)], schema)
     assert redelivery.new_ratings(batch, batch.where("rating IS NULL")).collect() == batch.where("rating = 3").collect()
     assert redelivery.new_ratings(batch, batch.limit(0)).count() == 2
