@@ -16,10 +16,12 @@ NEIGHBOURS = 20
 # Links kept for each vector of the graph.
 LINKS = 16
 # Neighbours of neighbours are looked at until a round changes no more than this share of the links.
-FEW_CHANGES = 0.001
+FEW_CHANGES = 0.01
 # The first links come from comparing runs of this many rows, in so many random orders.
-RUN_ROWS = 1024
-ORDERS = 3
+RUN_ROWS = 4096
+ORDERS = 16
+# Rows of a run that are compared with all of it at once.
+ROWS_AT_ONCE = 512
 ORDER_BITS = 16
 # Best vectors that a search remembers, and the nodes all over the table where each search also starts.
 BEAM = 48
@@ -43,14 +45,18 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def _best_links(scores: np.ndarray, ids: np.ndarray, least: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each row of a square score matrix its best LINKS others: rows, columns and scores, above ``least``."""
-    np.fill_diagonal(scores, -np.inf)
-    kept = min(LINKS, len(ids) - 1)
+def _best_links(scores: np.ndarray, first: int = 0, least: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each row its best LINKS columns but its own: rows, columns and scores, above ``least``.
+
+    Row 0 of the scores belongs to column ``first``, the next row to the next column.
+    """
+    own = np.arange(len(scores))
+    scores[own, own + first] = -np.inf
+    kept = min(LINKS, scores.shape[1] - 1)
     if kept < 1:
         return (np.empty(0, np.int64),) * 2 + (np.empty(0),)
     columns = np.argpartition(-scores, kept - 1, axis=1)[:, :kept].ravel()
-    rows = np.repeat(np.arange(len(ids)), kept)
+    rows = np.repeat(own, kept)
     found = scores[rows, columns]
     good = found > (-np.inf if least is None else least[rows])
     return rows[good], columns[good], found[good]
@@ -67,13 +73,13 @@ def keep_best(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.slice(ordered, 1, LINKS).alias("links"))
 
 
-def first_links(nodes: DataFrame) -> DataFrame:
+def first_links(nodes: DataFrame, orders: int = ORDERS) -> DataFrame:
     """Links among vectors that lie together in one of several random orders of the whole table."""
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = _matrix(batch["embedding"])
-            for order in range(ORDERS if len(vectors) else 0):
+            for order in range(orders if len(vectors) else 0):
                 planes = np.random.default_rng(order).standard_normal((vectors.shape[1], ORDER_BITS))
                 code = ((vectors @ planes > 0) @ (1 << np.arange(ORDER_BITS))[::-1]).astype(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(code + (order << ORDER_BITS)), batch["node"], batch["embedding"]], names=["code", "node", "embedding"])
@@ -83,11 +89,14 @@ def first_links(nodes: DataFrame) -> DataFrame:
             for start in range(0, batch.num_rows, RUN_ROWS):
                 run = batch.slice(start, RUN_ROWS)
                 vectors, ids = _matrix(run["embedding"]), run["node"].to_numpy()
-                rows, columns, scores = _best_links(vectors @ vectors.T, ids)
-                yield _link_batch([ids[rows]], [ids[columns]], [scores])
+                for first in range(0, len(ids), ROWS_AT_ONCE):
+                    rows, columns, scores = _best_links(vectors[first : first + ROWS_AT_ONCE] @ vectors.T, first)
+                    yield _link_batch([ids[first + rows]], [ids[columns]], [scores])
 
     codes = nodes.select("node", "embedding").mapInArrow(coded, "code long, node long, embedding array<float>")
-    ordered = codes.repartitionByRange("code", "node").sortWithinPartitions("code", "node")
+    # Each task gets about two whole runs, whatever number of partitions the session prefers.
+    n_parts = max(1, nodes.count() * orders // (2 * RUN_ROWS))
+    ordered = codes.repartitionByRange(n_parts, "code", "node").sortWithinPartitions("code", "node")
     return keep_best(ordered.mapInArrow(compare, "node long, other long, score float"))
 
 
@@ -117,7 +126,7 @@ def descend(graph: DataFrame, nodes: DataFrame, number: int) -> DataFrame:
             made: tuple[list, list, list] = ([], [], [])
             for start, end in zip(np.concatenate([[0], ends[:-1]]), ends):
                 own = ids[start:end]
-                rows, columns, scores = _best_links(vectors[start:end] @ vectors[start:end].T, own, worst[start:end])
+                rows, columns, scores = _best_links(vectors[start:end] @ vectors[start:end].T, 0, worst[start:end])
                 for kept, new in zip(made, (own[rows], own[columns], scores)):
                     kept.append(new)
             yield _link_batch(*made)
@@ -141,9 +150,9 @@ def share_of_new_links(graph: DataFrame, before: DataFrame) -> float:
     return counts.new / counts.links if counts.links else 0.0
 
 
-def grow_graph(nodes: DataFrame) -> DataFrame:
+def grow_graph(nodes: DataFrame, orders: int = ORDERS) -> DataFrame:
     """The best links found for each node, as (node, links); rounds go on until few links change."""
-    graph, number, changed = store(first_links(nodes), "neighbour-graph"), 0, 1.0
+    graph, number, changed = store(first_links(nodes, orders), "neighbour-graph"), 0, 1.0
     while changed > FEW_CHANGES:
         number += 1
         better = store(descend(graph, nodes, number), "neighbour-graph")
@@ -152,8 +161,8 @@ def grow_graph(nodes: DataFrame) -> DataFrame:
     return graph
 
 
-def search(queries: DataFrame, nodes: DataFrame, graph: DataFrame) -> DataFrame:
-    """Greedy graph search for each query; returns (query, found, score) with the best BEAM nodes.
+def search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, beam_size: int = BEAM) -> DataFrame:
+    """Greedy graph search for each query; returns (query, found, score) with the best ``beam_size`` nodes.
 
     ``queries`` are rows of (query, embedding) whose query is a node.  A search
     starts at the query's own place and at STARTS nodes chosen by hash, as a
@@ -173,12 +182,12 @@ def search(queries: DataFrame, nodes: DataFrame, graph: DataFrame) -> DataFrame:
         reached = beam.where(F.col("step") == step - 1).select("query", F.col("other").alias("node")).join(links, "node").select("query", "other").distinct()
         new = reached.join(beam.select("query", "other"), ["query", "other"], "left_anti").join(vectors, "other").join(queries, "query")
         scored = new.select("query", "other", inner_product(F.col("embedding"), F.col("other_embedding")).alias("score"), F.lit(step).alias("step"))
-        ranked = beam.unionByName(scored).withColumn("place", F.row_number().over(best)).where(F.col("place") <= BEAM)
+        ranked = beam.unionByName(scored).withColumn("place", F.row_number().over(best)).where(F.col("place") <= beam_size)
         beam = store(ranked.drop("place"), "found-vectors")
     return beam.select("query", F.col("other").alias("found"), "score")
 
 
-def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = NEIGHBOURS) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = NEIGHBOURS, orders: int = ORDERS, beam_size: int = BEAM) -> DataFrame:
     """The ``count`` nearest other rows found for each query row of (vec_id, embedding).
 
     Returns query_id, rank, vec_id and score, the inner product in double
@@ -186,7 +195,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = NEIGHB
     hold a null or non-finite component take no part.  Equal vectors are one
     node of the graph, which stands for the ``count`` + 1 smallest ids: no more
     of them can be among the nearest.  All vectors have one length.  Other
-    columns are ignored; an empty table gives no rows.
+    columns are ignored; an empty table gives no rows.  More ``orders`` give a
+    better graph, and a greater ``beam_size`` a wider search.
     """
     usable = usable_vectors(vectors)
     order = Window.partitionBy("embedding").orderBy("vec_id")
@@ -194,9 +204,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = NEIGHB
     grouped = placed.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.sort_array(F.collect_list("vec_id")).alias("ids"))
     members = store(grouped, "different-vectors")
     nodes = members.select("node", "embedding")
-    graph = grow_graph(nodes)
+    graph = grow_graph(nodes, orders)
     asked = usable.where(is_query).join(nodes, "embedding").select(F.col("vec_id").alias("query_id"), F.col("node").alias("query"))
-    found = search(asked.select("query").distinct().join(nodes.withColumnRenamed("node", "query"), "query"), nodes, graph)
+    found = search(asked.select("query").distinct().join(nodes.withColumnRenamed("node", "query"), "query"), nodes, graph, beam_size)
     nearest = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     ids = found.join(members.select(F.col("node").alias("found"), F.explode("ids").alias("vec_id")), "found")
     shortlist = ids.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= count + 1)
