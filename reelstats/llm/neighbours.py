@@ -86,8 +86,11 @@ def first_links(nodes: DataFrame, orders: int = ORDERS) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, RUN_ROWS):
-                run = batch.slice(start, RUN_ROWS)
+            # A run stays within one order, as every vector comes once in each.
+            changes = np.flatnonzero(np.diff(batch["code"].to_numpy() >> ORDER_BITS)) + 1
+            ends = [*changes.tolist(), batch.num_rows]
+            for start, size in [(at, min(RUN_ROWS, end - at)) for begin, end in zip([0, *ends], ends) for at in range(begin, end, RUN_ROWS)]:
+                run = batch.slice(start, size)
                 vectors, ids = _matrix(run["embedding"]), run["node"].to_numpy()
                 for first in range(0, len(ids), ROWS_AT_ONCE):
                     rows, columns, scores = _best_links(vectors[first : first + ROWS_AT_ONCE] @ vectors.T, first)
