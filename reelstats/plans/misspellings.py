@@ -9,8 +9,9 @@ ended up.  Only titles that meet under such a key are compared.
 from __future__ import annotations
 
 import itertools
+import json
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.sources import read_tables
@@ -36,27 +37,25 @@ def _lookups() -> list[tuple[int, int, list[int], list[int]]]:
     return found
 
 
-def _keys(title: Column, lookups: list[tuple]) -> Column:
-    """One hash per lookup, of the filed title's length, the segments' numbers and their texts; null where a text would stick out."""
+def _keys(titles: DataFrame, lookups: list[tuple], name: str) -> DataFrame:
+    """(title as ``name``, key): one hash per lookup, of the filed title's length, the segments' numbers and their texts.
 
-    def key(lookup: Column) -> Column:
-        length = F.length(title) - lookup["missing"]
-
-        def text(part: Column) -> Column:
-            start, end = (F.floor((part["segment"] + more) * length / SEGMENTS).cast("int") for more in (0, 1))
-            first = start + part["shift"]
-            inside = (first >= 0) & (end + part["shift"] <= F.length(title))
-            return F.when(inside, F.substring(title, first + 1, end - start))
-
-        texts = F.transform(lookup["parts"], text)
-        return F.when(~F.exists(texts, lambda t: t.isNull()), F.xxhash64(length, lookup["number"], texts))
-
-    parts = "array<struct<segment:int,shift:int>>"
-    table = F.from_json(
-        F.lit("[" + ",".join(f'{{"missing":{m},"number":{n},"parts":[' + ",".join(f'{{"segment":{s},"shift":{h}}}' for s, h in zip(segments, shifts)) + "]}" for m, n, segments, shifts in lookups) + "]"),
-        f"array<struct<missing:int,number:int,parts:{parts}>>",
-    )
-    return F.array_distinct(F.filter(F.transform(table, key), lambda k: k.isNotNull()))
+    Lookups whose text would stick out of the title give no row.  A segment
+    without text is looked up at the shift of the one before it only, as other
+    shifts give the same key.
+    """
+    table = json.dumps([{"missing": missing, "number": number, "segments": segments, "shifts": shifts} for missing, number, segments, shifts in lookups])
+    schema = "array<struct<missing:int,number:int,segments:array<int>,shifts:array<int>>>"
+    tried = titles.select("title", F.length("title").alias("own_length"), F.inline(F.from_json(F.lit(table), schema)))
+    tried = tried.withColumn("length", F.col("own_length") - F.col("missing"))
+    texts, fits = [], F.lit(True)
+    for i in range(SEGMENTS - MOST_EDITS):
+        start, end = (F.floor((F.col("segments")[i] + more) * F.col("length") / SEGMENTS).cast("int") for more in (0, 1))
+        shift = F.col("shifts")[i]
+        first = start + shift
+        fits &= F.when(start == end, shift == (F.col("shifts")[i - 1] if i else 0)).otherwise((first >= 0) & (end + shift <= F.col("own_length")))
+        texts.append(F.when(start == end, "").otherwise(F.substring("title", first + 1, end - start)))
+    return tried.where(fits).select(F.col("title").alias(name), F.xxhash64("length", "number", F.array(*texts)).alias("key"))
 
 
 def misspelt_titles(movies: DataFrame) -> DataFrame:
@@ -65,12 +64,14 @@ def misspelt_titles(movies: DataFrame) -> DataFrame:
     Columns: title (the smaller in binary order), other_title, distance.
     Titles are taken as they are; null and empty ones are left out.
     """
-    titles = movies.select("title").where(F.length("title") > 0).distinct()
+    # A short list of titles is much work too, so it is spread over all partitions.
+    partitions = int(movies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    titles = movies.select("title").where(F.length("title") > 0).repartition(partitions, "title").distinct()
     lookups = _lookups()
     own = [lookup for lookup in lookups if lookup[0] == 0 and not any(lookup[3])]
-    filed = titles.select(F.col("title").alias("filed"), F.explode(_keys(F.col("title"), own)).alias("key"))
-    sought = titles.select(F.col("title").alias("sought"), F.explode(_keys(F.col("title"), lookups)).alias("key"))
-    met = filed.join(sought, "key").where(F.col("filed") != F.col("sought"))
+    filed, sought = _keys(titles, own, "filed"), _keys(titles, lookups, "sought")
+    # Spark takes the hundreds of keys per title for one row, so left alone it would send them all to every executor.
+    met = filed.hint("merge").join(sought, "key").where(F.col("filed") != F.col("sought"))
     compared = met.withColumn("distance", F.levenshtein("filed", "sought", MOST_EDITS)).where(F.col("distance") > 0)
     return compared.select(F.least("filed", "sought").alias("title"), F.greatest("filed", "sought").alias("other_title"), "distance").distinct()
 

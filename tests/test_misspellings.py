@@ -33,6 +33,11 @@ def test_all_pairs_are_found(spark):
     assert len(found) == len(want) and {tuple(r) for r in found} == want
 
 
+def test_keys_are_never_sent_to_every_executor(spark, capsys):
+    misspelt_titles(spark.createDataFrame([("Rain",), ("Rein",)], "title string").limit(2)).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_matches_reference_sql(spark):
     folder = table_dir("sf0.01")
     assert_same_rows(run_misspelt_titles(spark, folder), duckdb_result(folder, MISSPELT_TITLES_SQL), ["title", "other_title"])
