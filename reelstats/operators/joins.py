@@ -25,10 +25,10 @@ def salted_join(
     repeated once per salt.  A key holding a third of ``big`` is then processed
     by ``salts`` tasks instead of one, at the cost of ``salts`` copies of the
     small side, which must be the dimension (for example one row per movie and
-    genre).  Spark may still broadcast the small side when it measures it below
-    the broadcast threshold.
+    genre).  The sides are merged: Spark's size estimate leaves out the copies,
+    so left alone it would collect and broadcast all of them.
     """
     salted_big = big.withColumn(SALT, F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(salts)))
     salted_small = small.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted_big.join(salted_small, [*keys, SALT], how).drop(SALT)
+    return salted_big.join(salted_small.hint("merge"), [*keys, SALT], how).drop(SALT)
 

@@ -45,8 +45,10 @@ def report_coverage(movie_lines: DataFrame, user_lines: DataFrame, rating_lines:
     classified = classify_lines(rating_lines, RATING_LAYOUT)
     pairs = classified.where(F.col("reason").isNull()).groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("n"))
     per_movie = pairs.groupBy("movie_id").agg(F.sum("n").alias("n"))
-    listed = one_row_per_key(parse_lines(movie_lines, MOVIE_LAYOUT), "movie_id", ["title", "genres"])
-    with_genres = one_row_per_key(parse_lines(movie_lines, MOVIE_WITH_GENRES_LAYOUT), "movie_id", ["title", "genres"])
+    # Four joins use the catalog; merging keeps as many copies of it out of every process.
+    listed, with_genres = (
+        one_row_per_key(parse_lines(movie_lines, layout), "movie_id", ["title", "genres"]).hint("merge") for layout in (MOVIE_LAYOUT, MOVIE_WITH_GENRES_LAYOUT)
+    )
 
     unknown = F.when(F.col("title").isNull(), "unknown_movie")
     by_title = _placed("movie", per_movie.join(listed, "movie_id", "left"), unknown.when(F.col("title") == "", "no_label"), F.col("title"))

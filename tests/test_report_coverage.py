@@ -21,6 +21,15 @@ def test_fate_of_every_line(spark):
     }
 
 
+def test_no_table_is_sent_whole_to_every_executor(spark, scratch_dir, capsys):
+    # Made up for the test: stored lines of 100 KB, which Spark takes for small enough to send.
+    lines(spark, [f"{n},{hash((n, 'x')) % 10**9},{n % 90}" for n in range(9000)]).write.parquet(scratch_dir + "/lines")
+    stored = spark.read.parquet(scratch_dir + "/lines")
+    report_coverage(stored, stored, stored).explain()
+    sent = [line for line in capsys.readouterr().out.splitlines() if "BroadcastHashJoin" in line]
+    assert sent == []
+
+
 def test_no_lines_have_no_fate(spark):
     empty = lines(spark, ["x"]).limit(0)
     assert report_coverage(empty, empty, empty).count() == 0
