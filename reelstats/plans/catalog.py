@@ -94,7 +94,6 @@ def rated_pairs_with_segment(ratings: DataFrame, segments: DataFrame, segment: s
     """Each rating of a user in ``segments`` as a sum of one, with the user's segment.
 
     The join is salted by movie, so a very active user is spread over tasks.
-    Spark broadcasts the segments itself where it measures them as small.
     """
     rows = rated(ratings).select("user_id", "movie_id", F.col("rating").alias("rating_sum"), F.lit(1).cast("bigint").alias("n_ratings"))
     return salted_join(rows, segments.select("user_id", segment), ["user_id"], ["movie_id"])
