@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 
 from reelstats.operators.blocks import link_blocks
+from reelstats.plans import preferences
 from reelstats.plans.cores import user_depths
 
 
@@ -33,3 +34,13 @@ def test_depth_of_each_user():
         owner, place = np.array([0, 0, 0, 1, 2, 2]), np.array([0, 1, 2, 2, 1, 0])
 
     assert user_depths(Links, np.array([5, 1, 2])).tolist() == [2, 1, 1]
+
+
+def test_users_compared_in_steps_stay_whole(spark, monkeypatch):
+    means = [(f"u{u}", f"m{m:02}", float((u * m) % 7)) for u in range(40) for m in range(1 + u % 13)]
+    blocks = link_blocks(spark.createDataFrame(means, "user_id string, movie_id string, mean double"), ["mean"], links_per_block=100)
+    scores = blocks.names.selectExpr("movie", "movie / 10D as s")
+    whole = preferences._pulls(blocks, scores, 2.0).toPandas().sort_values("movie").to_numpy()
+    monkeypatch.setattr(preferences, "LINKS_AT_ONCE", 5)
+    assert np.allclose(preferences._pulls(blocks, scores, 2.0).toPandas().sort_values("movie").to_numpy(), whole)
+    assert whole[:, 1].sum() > 0 and np.isclose(whole[:, 1].sum(), whole[:, 2].sum())
