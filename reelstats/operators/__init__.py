@@ -1,7 +1,7 @@
 """Generic DataFrame operators composed by the queries."""
 
 from reelstats.operators.aggregate import mean_of, pivot_means, rating_sums, rollup_sums, with_mean
-from reelstats.operators.joins import salted_join
+from reelstats.operators.joins import salted_join, tasks_for
 from reelstats.operators.dedup import kept_movies, kept_users, one_row_per_key, versions_per_key
 from reelstats.operators.ranking import best_per_group, positive_score, top_k, top_k_per_group
 
@@ -16,6 +16,7 @@ __all__ = [
     "rating_sums",
     "rollup_sums",
     "salted_join",
+    "tasks_for",
     "top_k",
     "top_k_per_group",
     "versions_per_key",

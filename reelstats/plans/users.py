@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions import months_between_starts, utc_day, utc_month
-from reelstats.operators import mean_of, rollup_sums, salted_join
-from reelstats.plans.catalog import genre_weights, pair_sums
+from reelstats.operators import mean_of, rollup_sums, salted_join, tasks_for
+from reelstats.plans.catalog import genre_weights, rated
 from reelstats.plans.sql_parts import GENRE_TOKENS, KEPT_MOVIES, with_ctes
 from reelstats.sources import read_tables
 
@@ -41,25 +41,28 @@ def user_rating_summary(ratings: DataFrame) -> DataFrame:
     )
 
 
-def user_genre_sums(ratings: DataFrame, movies: DataFrame, salts: int = 16) -> DataFrame:
+def user_genre_sums(ratings: DataFrame, weights: DataFrame, tasks: int, salts: int = 16) -> DataFrame:
     """Per (user_id, genre): weighted rating sum and count.
 
-    (user, movie) sums meet the genre weights on movie_id.  A movie rated by a
-    large share of users would put all its pairs in one join partition, so the
-    pairs are spread over ``salts`` partitions by a hash of the user and the
-    (small) genre side is repeated once per salt.
+    Ratings meet the list of their movie's genre ``weights`` on movie_id.  A movie
+    rated by a large share of users would put all its ratings in one join
+    partition, so they are spread over ``salts`` partitions by a hash of the user
+    and the (small) genre side is repeated once per salt.  Sums are taken after their rows are
+    dealt out to ``tasks``, so no task keeps sums for more than its share.
     """
-    joined = salted_join(pair_sums(ratings), genre_weights(movies), ["movie_id"], ["user_id"], salts)
-    return rollup_sums(joined, ["user_id", "genre"], weight=F.col("weight"))
+    rows = rated(ratings).select("user_id", "movie_id", F.col("rating").alias("rating_sum"), F.lit(1).alias("n_ratings"))
+    lists = weights.groupBy("movie_id").agg(F.collect_list(F.struct("genre", "weight")).alias("genres"))
+    joined = salted_join(rows, lists, ["movie_id"], ["user_id"], salts, tasks=tasks)
+    listed = joined.select("user_id", "rating_sum", "n_ratings", F.inline("genres")).repartition(tasks, "user_id", "genre")
+    return rollup_sums(listed, ["user_id", "genre"], weight=F.col("weight"))
 
 
 def user_genre_affinity(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per (user, genre): count, mean and lift over the user's overall mean."""
-    sums = user_genre_sums(ratings, movies)
-    user_means = pair_sums(ratings).groupBy("user_id").agg(
-        (F.sum("rating_sum") / F.sum("n_ratings")).alias("user_mean")
-    )
-    out = sums.withColumn("avg_rating", mean_of()).join(user_means, "user_id")
+    tasks = tasks_for(ratings)
+    sums = user_genre_sums(ratings, genre_weights(movies), tasks).withColumn("avg_rating", mean_of())
+    user_means = rated(ratings).groupBy("user_id").agg(F.avg("rating").alias("user_mean"))
+    out = sums.repartition(tasks, "user_id").join(user_means.repartition(tasks, "user_id").hint("merge"), "user_id")
     return out.select(
         "user_id", "genre", "n_ratings", "avg_rating", (F.col("avg_rating") - F.col("user_mean")).alias("lift")
     )
@@ -67,7 +70,7 @@ def user_genre_affinity(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def user_favorite_genre(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Each user's most-rated genre; ties to the greater mean, then the smaller genre."""
-    sums = user_genre_sums(ratings, movies).withColumn("avg_rating", mean_of())
+    sums = user_genre_sums(ratings, genre_weights(movies), tasks_for(ratings)).withColumn("avg_rating", mean_of())
     best = F.min(
         F.struct(
             (-F.col("n_ratings")).alias("neg_n"),
