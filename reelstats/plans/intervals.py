@@ -16,8 +16,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.operators import mean_of, rollup_sums, salted_join
-from reelstats.plans.catalog import genre_weights, pair_sums
+from reelstats.operators import mean_of, tasks_for
+from reelstats.plans.catalog import genre_weights
+from reelstats.plans.users import user_genre_sums
 from reelstats.sources import read_tables
 
 REPLICATES = 4000
@@ -39,9 +40,9 @@ def genre_mean_intervals(ratings: DataFrame, movies: DataFrame, replicates: int
     ratings in half steps are exact, so the order of rows changes nothing.
     With very few users the interval may leave out the mean, or be a single point.
     """
-    joined = salted_join(pair_sums(ratings), genre_weights(movies), ["movie_id"], ["user_id"])
-    own = rollup_sums(joined, ["user_id", "genre"], weight=F.col("weight"))
-    users = own.groupBy("user_id").agg(F.collect_list(F.struct("genre", "rating_sum", "n_ratings")).alias("own"))
+    tasks = tasks_for(ratings)
+    own = user_genre_sums(ratings, genre_weights(movies), tasks)
+    users = own.repartition(tasks, "user_id").groupBy("user_id").agg(F.collect_list(F.struct("genre", "rating_sum", "n_ratings")).alias("own"))
     seeded = users.select(F.xxhash64("user_id").alias("seed"), F.col("own.genre").alias("genres"), F.col("own.rating_sum").alias("sums"), F.col("own.n_ratings").alias("counts"))
 
     def redraw(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

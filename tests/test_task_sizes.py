@@ -3,10 +3,10 @@
 import pytest
 
 from reelstats.operators import joins
-from reelstats.plans import users
+from reelstats.plans import intervals, users
 
 
-@pytest.mark.parametrize("query", [users.user_genre_affinity])
+@pytest.mark.parametrize("query", [users.user_genre_affinity, intervals.genre_mean_intervals])
 def test_genre_sums_are_dealt_out_by_number_of_ratings(spark, monkeypatch, query):
     monkeypatch.setattr(joins, "ROWS_PER_TASK", 20)
     rows = [(f"u{u}", f"m{m}", (u + m) % 9 / 2 + 0.5) for u in range(40) for m in range(11)]
