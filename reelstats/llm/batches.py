@@ -48,12 +48,12 @@ def add_text_columns(
     return kept.mapInArrow(run, StructType([*kept.schema.fields[:width], *fields]))
 
 
-def parts_of(batch: pa.RecordBatch, text: int) -> Iterator[pa.RecordBatch]:
-    """The batch in slices of about BATCH_BYTES of text, without copying."""
+def parts_of(batch: pa.RecordBatch, text: int, limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of at most ``limit`` bytes of text, or one longer text, without copying."""
     ends = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(batch.column(text)), 0), dtype=np.int64))
     start = 0
     while start < batch.num_rows:
         done = ends[start - 1] if start else 0
-        stop = max(int(np.searchsorted(ends, done + BATCH_BYTES, side="right")), start + 1)
+        stop = max(int(np.searchsorted(ends, done + limit, side="right")), start + 1)
         yield batch.slice(start, stop - start)
         start = stop

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
+from reelstats.llm.batches import parts_of
 from reelstats.llm.components import connected_components
-from reelstats.llm.shingles import Shingles, in_chunks, mix
+from reelstats.llm.shingles import CHUNK_BYTES, Shingles, mix
 from reelstats.llm.stored import store
 from reelstats.sources import read_tables
 
@@ -49,23 +50,24 @@ def chosen_paths(minima: np.ndarray, similarity: float = SIMILARITY) -> tuple[np
     return np.concatenate(owners), np.concatenate(buckets).view(np.int64)
 
 
-def describe(documents: DataFrame) -> DataFrame:
-    """(doc_id, key_a, key_b, buckets) of every document; null keys mark a text without a word."""
+def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(doc_id, key_a, key_b, buckets) of every row (doc_id, text), a few texts at a time."""
+    for batch in batches:
+        for part in parts_of(batch, 1, CHUNK_BYTES):
+            shingles = Shingles([t or "" for t in part["text"].to_pylist()])
+            empty = shingles.counts == 0
+            owner, buckets = chosen_paths(shingles.minima(TOKENS))
+            owner = np.flatnonzero(~empty)[owner]
+            order = np.argsort(owner, kind="stable")
+            offsets = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=part.num_rows))])
+            lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(buckets[order]))
+            keys = [pa.array(k, mask=empty) for k in shingles.keys]
+            yield pa.RecordBatch.from_arrays([part["doc_id"], *keys, lists], names=["doc_id", "key_a", "key_b", "buckets"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, texts in in_chunks(batch["text"].to_pylist()):
-                shingles = Shingles(texts)
-                empty = shingles.counts == 0
-                owner, buckets = chosen_paths(shingles.minima(TOKENS))
-                owner = np.flatnonzero(~empty)[owner]
-                order = np.argsort(owner, kind="stable")
-                offsets = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(texts)))])
-                lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(buckets[order]))
-                keys = [pa.array(k, mask=empty) for k in shingles.keys]
-                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(start, len(texts)), *keys, lists], names=["doc_id", "key_a", "key_b", "buckets"])
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, key_a long, key_b long, buckets array<long>")
+def describe(documents: DataFrame) -> DataFrame:
+    """(doc_id, key_a, key_b, buckets) of every document; null keys mark a text without a word."""
+    return documents.select("doc_id", "text").mapInArrow(described, "doc_id long, key_a long, key_b long, buckets array<long>")
 
 
 def shingle_sets(texts: DataFrame) -> DataFrame:
@@ -73,12 +75,12 @@ def shingle_sets(texts: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            others = batch.drop_columns(["text"])
-            for start, chunk in in_chunks(batch["text"].to_pylist()):
-                sets = Shingles(chunk).sets()
+            for part in parts_of(batch, batch.num_columns - 1, CHUNK_BYTES):
+                others = part.drop_columns(["text"])
+                sets = Shingles([t or "" for t in part["text"].to_pylist()]).sets()
                 offsets = np.cumsum([0, *map(len, sets)]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(sets).view(np.int32)))
-                yield pa.RecordBatch.from_arrays([*others.slice(start, len(chunk)).columns, lists], names=[*others.schema.names, "shingles"])
+                yield pa.RecordBatch.from_arrays([*others.columns, lists], names=[*others.schema.names, "shingles"])
 
     kept = texts.drop("text")
     return texts.select(*kept.columns, "text").mapInArrow(run, StructType([*kept.schema.fields, StructField("shingles", ArrayType(IntegerType()))]))

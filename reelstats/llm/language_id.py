@@ -159,7 +159,7 @@ class CrossParser:
         return langs, scores
 
 
-@functools.lru_cache(maxsize=2)
+@functools.lru_cache(maxsize=1)
 def cross_parser(samples: Samples) -> CrossParser:
     return CrossParser(samples)
 

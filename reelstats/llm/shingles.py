@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 
 SHINGLE_WORDS = 5
-CHUNK_CHARS = 2_000_000
+# Texts hashed at once; the arrays made from them take many times as much memory.
+CHUNK_BYTES = 500_000
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = 2**64 - 1
@@ -84,16 +83,3 @@ class Shingles:
     def sets(self) -> list[np.ndarray]:
         """Each text's different shingles, shortened to 32 bits, in order."""
         return [np.unique((part >> np.uint64(32)).astype(np.uint32)) for part in np.split(self.hashes, np.cumsum(self.counts)[:-1])]
-
-
-def in_chunks(texts: list[str | None]) -> Iterator[tuple[int, list[str]]]:
-    """Consecutive texts of CHUNK_CHARS characters in all, or one longer text, with their place; null is empty."""
-    start, size, chunk = 0, 0, []
-    for number, text in enumerate(texts):
-        if chunk and size + len(text or "") > CHUNK_CHARS:
-            yield start, chunk
-            start, size, chunk = number, 0, []
-        chunk.append(text or "")
-        size += len(text or "")
-    if chunk:
-        yield start, chunk

@@ -1,12 +1,14 @@
 """Near duplicates, repeated strings, benchmark leaks and neighbours against brute force."""
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
 from reelstats.llm import repeated_text
 from reelstats.llm.decontaminate import find_leaks
-from reelstats.llm.jaccard_join import join_similar
+from reelstats.llm.jaccard_join import described, join_similar
 from reelstats.llm.neighbours import nearest_neighbours
 from reelstats.llm.repeated_text import remove_repeats, without_repeats
 from pyspark.sql import functions as F
@@ -67,6 +69,18 @@ def plain_search(df):
     return expected
 
 
+def test_memory_for_describing_texts_does_not_grow_with_the_batch():
+    texts = [f"text {i} " + " ".join(str(i * k) for k in range(400)) for i in range(2000)]
+    batch = pa.record_batch({"doc_id": list(range(2000)), "text": texts})
+    tracemalloc.start()
+    try:
+        ids = [i for part in described([batch]) for i in part["doc_id"].to_pylist()]
+        assert tracemalloc.get_traced_memory()[1] < 80_000_000
+    finally:
+        tracemalloc.stop()
+    assert ids == list(range(2000))
+
+
 def test_removed_bytes_are_those_of_a_plain_search(spark):
     df = documents(spark)
     expected = plain_search(df)
